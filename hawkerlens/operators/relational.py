@@ -20,16 +20,18 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column | str],
-                 payload: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the row whose ``ordering`` struct is greatest.
+                 payload: Sequence[str] | None = None, lowest: bool = False) -> DataFrame:
+    """One row per key: the row whose ``ordering`` struct is greatest
+    (smallest with ``lowest``).
 
     ``ordering`` lists the comparison fields from most to least significant;
     end it with a unique tie-break so the pick is deterministic. NULL keys
     form one group. ``payload`` defaults to every non-key column.
     """
     payload = list(payload) if payload is not None else [c for c in df.columns if c not in keys]
-    winner = F.max_by(F.struct(*[F.col(c) for c in payload]),
-                      F.struct(*_cols(ordering))).alias("__winner")
+    pick = F.min_by if lowest else F.max_by
+    winner = pick(F.struct(*[F.col(c) for c in payload]),
+                  F.struct(*_cols(ordering))).alias("__winner")
     return (df.groupBy(*keys).agg(winner)
             .select(*keys, *[F.col("__winner")[c].alias(c) for c in payload]))
 
