@@ -111,26 +111,49 @@ def _story_key() -> list[Column]:
     return [F.coalesce(F.col(c), F.lit("")).alias(f"__k_{c}") for c in ("source", "title", "description")]
 
 
-def merge_news(history: DataFrame, articles: DataFrame) -> DataFrame:
-    """Upsert polled articles into the history: one row per story key
-    (source, title, description with NULL equal to ''). The copy from the
-    latest poll (fetched_at, then poll_id) wins, the smallest position within
-    a poll; a history copy wins only when no poll has the key.
+PRIORITY = "__prio"
+
+
+def prioritized_history(history: DataFrame) -> DataFrame:
+    """History rows tagged with their merge priority (below every poll).
 
     ``history`` rows carry ``row_file`` and ``row_pos``, their place in the
     stored report (see ``history_positions``).
     """
-    hist = history.select(*NEWS_COLUMNS, F.struct(
+    return history.select(*NEWS_COLUMNS, F.struct(
         F.lit(1).alias("from_history"), F.lit(0).cast("bigint").alias("neg_fetch"),
         F.lit(0).cast("bigint").alias("neg_poll"), F.col("row_file").cast("string").alias("file"),
-        F.col("row_pos").cast("bigint").alias("pos")).alias("__prio"))
-    polled = articles.select(*NEWS_COLUMNS, F.struct(
+        F.col("row_pos").cast("bigint").alias("pos")).alias(PRIORITY))
+
+
+def prioritized_polls(articles: DataFrame) -> DataFrame:
+    """Polled articles tagged with their merge priority: later polls first
+    (fetched_at, then poll_id), then the smaller position in the response."""
+    return articles.select(*NEWS_COLUMNS, F.struct(
         F.lit(0).alias("from_history"), (-F.unix_micros("fetched_at")).alias("neg_fetch"),
         (-F.col("poll_id")).cast("bigint").alias("neg_poll"), F.lit("").alias("file"),
-        F.col("pos").cast("bigint").alias("pos")).alias("__prio"))
-    both = hist.unionByName(polled).select("*", *_story_key())
+        F.col("pos").cast("bigint").alias("pos")).alias(PRIORITY))
+
+
+def keep_story_winners(tagged: DataFrame) -> DataFrame:
+    """One row per story key (source, title, description, NULL equal to ''):
+    the copy with the best (lowest) priority, priority column kept.
+
+    Because the priority travels with the row, merging is order-independent
+    and idempotent: polls can be applied in any order, or twice.
+    """
+    keyed = tagged.select("*", *_story_key())
     keys = ["__k_source", "__k_title", "__k_description"]
-    return best_per_key(both, keys, [F.col("__prio")], list(NEWS_COLUMNS), lowest=True).select(*NEWS_COLUMNS)
+    return best_per_key(keyed, keys, [F.col(PRIORITY)], [*NEWS_COLUMNS, PRIORITY], lowest=True) \
+        .select(*NEWS_COLUMNS, PRIORITY)
+
+
+def merge_news(history: DataFrame, articles: DataFrame) -> DataFrame:
+    """Upsert polled articles into the history: one row per story key, the
+    copy from the latest poll winning, the smallest position within a poll;
+    a history copy wins only when no poll has the key."""
+    tagged = prioritized_history(history).unionByName(prioritized_polls(articles))
+    return keep_story_winners(tagged).select(*NEWS_COLUMNS)
 
 
 def news_order() -> list[Column]:
