@@ -74,7 +74,7 @@ def _checks(obj, rules, prefix: str):
         t = F.schema_of_variant(value)
         items.append(F.when(_violates(rule, t, value),
                             F.struct(F.lit(prefix + field).alias("field"),
-                                     value.cast("string").alias("value"))))
+                                     F.to_json(value).alias("value"))))
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 

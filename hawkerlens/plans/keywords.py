@@ -18,6 +18,7 @@ from hawkerlens.functions.text import token_set, words
 from hawkerlens.operators.keyword_pick import (DEFAULT_DIVERSITY, DEFAULT_TOP_N, pick_keywords,
                                                pick_keywords_with_embedder)
 from hawkerlens.operators.models import HashingEmbedder, OnnxSentenceEmbedder, embed_column
+from hawkerlens.operators.relational import top_n_per_group
 from hawkerlens.plans.reviews import tables_at
 from hawkerlens.sources.landing import read_landed
 
@@ -186,3 +187,31 @@ def review_embeddings_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_heavy_hitters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(review_keywords_vocab_query(spark, data_dir))
+
+
+def place_top_keywords(review_keywords: DataFrame, review_table: DataFrame, k: int = 10) -> DataFrame:
+    """Per place, the ``k`` keywords found in the most of its reviews
+    (ties by keyword); the per-group limit is applied before the shuffle."""
+    counts = _keyword_places(review_keywords, review_table).groupBy("placeId", "keyword").agg(
+        F.count_distinct("reviewId").alias("reviews"))
+    top = top_n_per_group(counts, ["placeId"], [F.col("reviews").desc(), F.col("keyword").asc()], k)
+    return top.select("placeId", F.col("rank").cast("int").alias("rank"), "keyword", "reviews")
+
+
+def keyword_place_index(review_keywords: DataFrame, review_table: DataFrame) -> DataFrame:
+    """Inverted index keyword -> place: distinct reviews and the latest review time."""
+    return _keyword_places(review_keywords, review_table).groupBy("keyword", "placeId").agg(
+        F.count_distinct("reviewId").alias("reviews"), F.max("publishedDate").alias("last_seen"))
+
+
+def _keyword_places(review_keywords: DataFrame, review_table: DataFrame) -> DataFrame:
+    places = review_table.filter(F.col("placeId").isNotNull()).select("reviewId", "placeId", "publishedDate")
+    return review_keywords.filter(F.col("keyword").isNotNull()).join(places, "reviewId")
+
+
+def place_top_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return place_top_keywords(review_keywords_vocab_query(spark, data_dir), tables_at(spark, data_dir).reviews)
+
+
+def keyword_place_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_place_index(review_keywords_vocab_query(spark, data_dir), tables_at(spark, data_dir).reviews)

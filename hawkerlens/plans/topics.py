@@ -105,3 +105,19 @@ def review_topics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     if scorer is None:
         return review_topics_seeded_query(spark, data_dir)
     return model_topics(tables_at(spark, data_dir).with_text, scorer)
+
+
+def place_topic_share(topic_rows: DataFrame, review_table: DataFrame) -> DataFrame:
+    """Per place and label: the share of the place's scored reviews whose
+    rank-1 label it is. Every scored review has one row per label, so the
+    four shares of a place sum to 1 with no cross join."""
+    places = review_table.filter(F.col("placeId").isNotNull()).select("reviewId", "placeId")
+    rows = topic_rows.join(places, "reviewId")
+    stats = rows.groupBy("placeId", F.col("labels").alias("label")).agg(
+        F.count_distinct("reviewId").alias("reviews"),
+        F.count(F.when(F.col("rank") == 1, 1)).alias("__first"))
+    return stats.select("placeId", "label", "reviews", (F.col("__first") / F.col("reviews")).alias("share"))
+
+
+def place_topic_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return place_topic_share(review_topics_query(spark, data_dir), tables_at(spark, data_dir).reviews)
