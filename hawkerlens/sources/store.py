@@ -14,7 +14,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _VERSION_PREFIX = "v"
 _COMMIT_MARKER = "_SUCCESS"
@@ -109,7 +110,9 @@ def read_report(spark: SparkSession, root: str, schema: StructType | str,
     path = latest_version(spark, root)
     if path is None:
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema).option("header", True).option("multiLine", True)
+    df = spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
     if blank_as_empty:
-        reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
-    return reader.csv(path)
+        df = df.select(*[F.coalesce(F.col(f"`{f.name}`"), F.lit("")).alias(f.name)
+                         if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+                         for f in df.schema.fields])
+    return df
