@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hawkerlens.operators.python_stage import ship_package
+
 DEFAULT_TOP_N = 5
 DEFAULT_DIVERSITY = 0.5
 # Scores are compared after rounding to this many decimals; ties go to the
@@ -82,6 +84,7 @@ def pick_keywords(scored: DataFrame, top_n: int = DEFAULT_TOP_N,
 
     Returns ``(reviewId, term, pick)`` with pick 1 for the first choice.
     """
+    ship_package()
     grouped = scored.groupBy("reviewId").agg(
         F.collect_list(F.struct("term", "vec", "similarity")).alias("items"))
     return grouped.mapInPandas(lambda it: _pick_batches(it, top_n, diversity), PICK_SCHEMA)
@@ -127,6 +130,7 @@ def pick_keywords_with_embedder(texts: DataFrame, cands: DataFrame, embedder,
     and joined to its text, and one Arrow batch embeds the texts and their
     terms (a per-worker cache embeds a repeated term once) and runs the pick.
     """
+    ship_package()
     grouped = cands.groupBy("reviewId").agg(F.collect_list("term").alias("terms"))
     rows = texts.select("reviewId", "processed").join(grouped, "reviewId")
     return rows.mapInPandas(lambda it: _embed_pick_batches(it, embedder, top_n, diversity, cache_limit),

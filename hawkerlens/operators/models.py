@@ -23,6 +23,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from hawkerlens.operators.python_stage import ship_package
+
 _WORKER_CACHE: dict[tuple, object] = {}
 _WORD = re.compile(r"[^\W]{2,}", re.UNICODE)
 
@@ -120,6 +122,7 @@ class OnnxZeroShotScorer:
 def embed_column(df: DataFrame, id_col: str, text_col: str, embedder) -> DataFrame:
     """``(id, vector array<float>)`` for every row, computed batch by batch."""
 
+    ship_package()
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             vectors = embedder.embed(pdf[text_col].tolist()) if len(pdf) else np.zeros((0, 0))
@@ -130,6 +133,7 @@ def embed_column(df: DataFrame, id_col: str, text_col: str, embedder) -> DataFra
 
 def score_column(df: DataFrame, id_col: str, text_col: str, scorer, labels: Sequence[str]) -> DataFrame:
     """``(id, logits array<double>)`` with one logit per label, in label order."""
+    ship_package()
     labels = list(labels)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -28,27 +28,41 @@ REVIEW_TYPE_RULES = (("stars", "whole"), ("likesCount", "whole"),
                      ("publishedAtDate", "iso_millis_z"))
 
 
+def _objects_with_scope(records: DataFrame) -> DataFrame:
+    """Every JSON object to profile, in one pass over the records: the record
+    itself (scope 'top') and each element of its reviews array ('review')."""
+    def scoped(scope: str, prefix: str, value):
+        return F.struct(F.lit(scope).alias("scope"), F.lit(prefix).alias("prefix"), as_object(value).alias("obj"))
+
+    reviews = F.coalesce(as_array("src", "$.reviews"), F.array().cast("array<variant>"))
+    items = F.concat(F.array(scoped("top", "", F.col("src"))),
+                     F.transform(reviews, lambda e: scoped("review", REVIEW_FIELD_PREFIX, e)))
+    return (records.select(F.explode(items).alias("it"))
+            .select("it.scope", "it.prefix", "it.obj").filter(F.col("obj").isNotNull()))
+
+
 def field_profile(records: DataFrame) -> DataFrame:
     """Per field path: records it applies to, present, null and missing.
 
     Top-level keys are profiled over records that are JSON objects, review
-    keys (``reviews[].key``) over review elements that are objects. Keys are
-    exploded from the object maps, so the work is one pass plus two
-    aggregations whose sizes are bounded by the number of distinct keys.
+    keys (``reviews[].key``) over review elements that are objects. Each
+    object contributes its key/value entries plus one marker entry with a
+    NULL key, so a single aggregation counts both the keys and the objects
+    per scope; its result has one row per distinct key.
     """
-    objects = records.select(as_object("src").alias("obj")).filter(F.col("obj").isNotNull())
-    top = objects.select(F.lit("top").alias("scope"), F.lit("").alias("prefix"), "obj")
-    elements = (records.select(F.explode(as_array("src", "$.reviews")).alias("e"))
-                .select(as_object("e").alias("obj")).filter(F.col("obj").isNotNull()))
-    nested = elements.select(F.lit("review").alias("scope"), F.lit(REVIEW_FIELD_PREFIX).alias("prefix"), "obj")
-    scoped = top.unionByName(nested)
-    totals = scoped.groupBy("scope").agg(F.count(F.lit(1)).alias("records"))
-    keys = (scoped.select("scope", "prefix", F.explode("obj").alias("key", "value"))
-            .groupBy("scope", F.concat("prefix", "key").alias("field"))
-            .agg(F.count(F.when(~F.is_variant_null("value"), 1)).alias("present"),
-                 F.count(F.when(F.is_variant_null("value"), 1)).alias("nulls")))
-    return (keys.join(totals, "scope")
-            .select("field", "records", "present", "nulls",
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"),
+                              F.lit(None).cast("variant").alias("value")))
+    entries = (_objects_with_scope(records)
+               .select("scope", "prefix", F.explode(F.concat(marker, F.map_entries("obj"))).alias("kv"))
+               .select("scope", "prefix", "kv.key", "kv.value"))
+    counted = entries.groupBy("scope", "prefix", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(~F.is_variant_null("value"), 1)).alias("present"),
+        F.count(F.when(F.is_variant_null("value"), 1)).alias("nulls"))
+    totals = counted.filter(F.col("key").isNull()).select("scope", F.col("n").alias("records"))
+    fields = counted.filter(F.col("key").isNotNull())
+    return (fields.join(totals, "scope")
+            .select(F.concat("prefix", "key").alias("field"), "records", "present", "nulls",
                     (F.col("records") - F.col("present") - F.col("nulls")).alias("missing")))
 
 
@@ -83,15 +97,21 @@ def type_violations(records: DataFrame) -> DataFrame:
 
     Missing keys and JSON null are never violations; a fractional number in
     a whole-number field is. ``value`` is the offending value as JSON text.
+    Place and review checks are gathered into one array per record, so the
+    records are read once.
     """
     pos = ["file_name", "line_no", "elem_pos"]
-    place_v = (records.select(*pos, F.lit(None).cast("int").alias("review_pos"),
-                              F.explode(_checks(F.col("src"), PLACE_TYPE_RULES, "")).alias("v")))
-    review_v = (records.select(*pos, F.posexplode(as_array("src", "$.reviews")).alias("review_pos", "r"))
-                .select(*pos, F.col("review_pos").cast("int").alias("review_pos"),
-                        F.explode(_checks(F.col("r"), REVIEW_TYPE_RULES, REVIEW_FIELD_PREFIX)).alias("v")))
-    return (place_v.unionByName(review_v)
-            .select(*pos, "review_pos", F.col("v.field").alias("field"), F.col("v.value").alias("value")))
+    reviews = F.coalesce(as_array("src", "$.reviews"), F.array().cast("array<variant>"))
+
+    def tagged(checks, review_pos):
+        return F.transform(checks, lambda v: F.struct(review_pos.alias("review_pos"), v["field"].alias("field"),
+                                                      v["value"].alias("value")))
+
+    place_found = tagged(_checks(F.col("src"), PLACE_TYPE_RULES, ""), F.lit(None).cast("int"))
+    review_found = F.flatten(F.transform(reviews, lambda e, i: tagged(
+        _checks(e, REVIEW_TYPE_RULES, REVIEW_FIELD_PREFIX), i.cast("int"))))
+    found = records.select(*pos, F.explode(F.concat(place_found, review_found)).alias("v"))
+    return found.select(*pos, "v.review_pos", "v.field", "v.value")
 
 
 def _distinct_with_null(col: str) -> F.Column:

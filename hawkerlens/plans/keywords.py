@@ -139,7 +139,7 @@ def embedder_from_session(spark: SparkSession):
 # Entry points over a data folder ------------------------------------------------
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_at(spark, data_dir).with_text
+    return tables_at(spark, data_dir, materialize=True).with_text
 
 
 def keyword_candidates_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,11 +177,11 @@ def review_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_token_sets_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return token_sets(_texts(spark, data_dir))
+    return token_sets(tables_at(spark, data_dir).with_text)
 
 
 def review_embeddings_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = _texts(spark, data_dir).filter(F.col("processed").rlike(r"(?U)\S"))
+    texts = tables_at(spark, data_dir).with_text.filter(F.col("processed").rlike(r"(?U)\S"))
     return embed_column(texts, "reviewId", "processed", embedder_from_session(spark))
 
 
@@ -210,8 +210,10 @@ def _keyword_places(review_keywords: DataFrame, review_table: DataFrame) -> Data
 
 
 def place_top_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return place_top_keywords(review_keywords_vocab_query(spark, data_dir), tables_at(spark, data_dir).reviews)
+    t = tables_at(spark, data_dir, materialize=True)
+    return place_top_keywords(vocab_keywords(t.with_text, read_landed(spark, data_dir, "vocab")), t.reviews)
 
 
 def keyword_place_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyword_place_index(review_keywords_vocab_query(spark, data_dir), tables_at(spark, data_dir).reviews)
+    t = tables_at(spark, data_dir, materialize=True)
+    return keyword_place_index(vocab_keywords(t.with_text, read_landed(spark, data_dir, "vocab")), t.reviews)

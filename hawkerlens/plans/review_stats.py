@@ -135,7 +135,7 @@ def place_review_mentions_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def place_review_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables_at(spark, data_dir)
+    t = tables_at(spark, data_dir, materialize=True)
     return place_review_coverage(t.places, t.reviews)
 
 
@@ -144,7 +144,7 @@ def place_rating_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_place_ranking_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables_at(spark, data_dir)
+    t = tables_at(spark, data_dir, materialize=True)
     return matched_place_ranking(t.matched, t.reviews)
 
 
@@ -157,12 +157,12 @@ def place_monthly_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def local_guide_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables_at(spark, data_dir)
+    t = tables_at(spark, data_dir, materialize=True)
     return local_guide_share(t.reviews, t.reviewers)
 
 
 def matched_place_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables_at(spark, data_dir)
+    t = tables_at(spark, data_dir, materialize=True)
     return matched_place_reviews(t.matched, t.processed)
 
 
@@ -175,5 +175,5 @@ def place_distinct_reviewers_approx_query(spark: SparkSession, data_dir: str) ->
 
 
 def review_length_quantiles_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables_at(spark, data_dir)
+    t = tables_at(spark, data_dir, materialize=True)
     return review_length_quantiles_approx(t.processed, t.places)

@@ -9,6 +9,7 @@ line and element position, which makes every run pick the same row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from hawkerlens.functions.json_values import as_array, as_boolean, as_double, as
 from hawkerlens.functions.text import contains_all_terms, contains_phrase, strip_translation
 from hawkerlens.functions.times import label_zone, parse_iso_millis_z
 from hawkerlens.operators.relational import best_per_key
+from hawkerlens.session import shared_dir
 from hawkerlens.sources import crawl
 from hawkerlens.sources.landing import table_path
 
@@ -153,14 +155,40 @@ def with_text(processed: DataFrame) -> DataFrame:
 
 
 class ReviewTables:
-    """The review tables over one landed crawl, built lazily and shared."""
+    """The review tables over one landed crawl, built lazily and shared.
 
-    def __init__(self, lines: DataFrame):
+    With ``materialize`` the parsed lines and the deduplicated review table
+    are cut from their lineage with ``checkpoint()`` (in the session's
+    shared checkpoint folder) the first time they are used, so a plan that
+    needs several tables parses the crawl once and deduplicates it once
+    instead of once per branch.
+    """
+
+    def __init__(self, lines: DataFrame, materialize: bool = False):
         self.lines = lines
-        self.records = crawl.raw_records(lines)
-        self.occurrences = occurrences(self.records)
-        self.places = places(self.records)
-        self.reviews = reviews(self.occurrences)
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return crawl.records_from_parsed(self._keep(crawl.parse_lines(self.lines)))
+
+    @cached_property
+    def occurrences(self) -> DataFrame:
+        return occurrences(self.records)
+
+    @cached_property
+    def places(self) -> DataFrame:
+        return places(self.records)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self._keep(reviews(self.occurrences))
 
     @property
     def reviewers(self) -> DataFrame:
@@ -179,8 +207,9 @@ class ReviewTables:
         return with_text(self.processed)
 
 
-def tables_at(spark: SparkSession, data_dir: str) -> ReviewTables:
-    return ReviewTables(crawl.read_crawl_lines(spark, table_path(data_dir, "crawl_lines")))
+def tables_at(spark: SparkSession, data_dir: str, materialize: bool = False) -> ReviewTables:
+    """Review tables over ``data_dir``; ``materialize`` for plans that use several of them."""
+    return ReviewTables(crawl.read_crawl_lines(spark, table_path(data_dir, "crawl_lines")), materialize)
 
 
 # Entry points over a data folder ------------------------------------------------
@@ -216,13 +245,13 @@ def review_occurrences_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_matched_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_at(spark, data_dir).matched
+    return tables_at(spark, data_dir, materialize=True).matched
 
 
 def place_dish_match_query(spark: SparkSession, data_dir: str,
                            title_terms: Sequence[str] = DISH_TITLE_TERMS,
                            phrase: str = DISH_PHRASE) -> DataFrame:
-    t = tables_at(spark, data_dir)
+    t = tables_at(spark, data_dir, materialize=True)
     return flag_places(t.places, t.reviews, title_terms, phrase).select("placeId", "title", "matched")
 
 

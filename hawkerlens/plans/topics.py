@@ -92,19 +92,24 @@ def scorer_from_session(spark: SparkSession):
 
 # Entry points over a data folder ------------------------------------------------
 
-def review_topics_seeded_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def _seeded(spark: SparkSession, data_dir: str, texts: DataFrame) -> DataFrame:
     vocab = read_landed(spark, data_dir, "vocab")
-    seeds = read_landed(spark, data_dir, "topic_seeds")
-    return seeded_topics(tables_at(spark, data_dir).with_text, vocab_stop_terms(vocab), seeds)
+    return seeded_topics(texts, vocab_stop_terms(vocab), read_landed(spark, data_dir, "topic_seeds"))
+
+
+def _topics(spark: SparkSession, data_dir: str, texts: DataFrame) -> DataFrame:
+    scorer = scorer_from_session(spark)
+    return _seeded(spark, data_dir, texts) if scorer is None else model_topics(texts, scorer)
+
+
+def review_topics_seeded_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _seeded(spark, data_dir, tables_at(spark, data_dir, materialize=True).with_text)
 
 
 def review_topics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-shot topics when a model is configured in the session, else the
     seed-word scorer over the landed seed table."""
-    scorer = scorer_from_session(spark)
-    if scorer is None:
-        return review_topics_seeded_query(spark, data_dir)
-    return model_topics(tables_at(spark, data_dir).with_text, scorer)
+    return _topics(spark, data_dir, tables_at(spark, data_dir, materialize=True).with_text)
 
 
 def place_topic_share(topic_rows: DataFrame, review_table: DataFrame) -> DataFrame:
@@ -120,4 +125,5 @@ def place_topic_share(topic_rows: DataFrame, review_table: DataFrame) -> DataFra
 
 
 def place_topic_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return place_topic_share(review_topics_query(spark, data_dir), tables_at(spark, data_dir).reviews)
+    t = tables_at(spark, data_dir, materialize=True)
+    return place_topic_share(_topics(spark, data_dir, t.with_text), t.reviews)

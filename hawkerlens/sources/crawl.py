@@ -38,17 +38,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             .drop("__wrapped"))
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not exactly one JSON value."""
-    return parse_lines(lines).filter(~F.col("line_ok"))
-
-
-def rejected_files(lines: DataFrame) -> DataFrame:
-    """Quarantine list: one row per file with at least one bad line.
+def rejected_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Quarantine list from parsed lines: one row per file with a bad line.
 
     Columns: file_name, lines, bad_lines, first_bad_line, landed_at (latest).
     """
-    parsed = parse_lines(lines)
     stats = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(~F.col("line_ok"), 1)).alias("bad_lines"),
@@ -57,26 +51,30 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return stats.filter(F.col("bad_lines") > 0)
 
 
-def _records_of(parsed: DataFrame) -> DataFrame:
-    """Explode parsed line values into records with their element position."""
-    elements = F.coalesce(as_array("value"), F.array(F.col("value")))
-    return (parsed.select("file_name", "line_no", "landed_at",
-                          F.posexplode(elements).alias("elem_pos", "src"))
-            .withColumn("elem_pos", F.col("elem_pos").cast("int")))
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """Quarantine list: one row per landed file with at least one bad line."""
+    return rejected_from_parsed(parse_lines(lines))
 
 
-def raw_records(lines: DataFrame) -> DataFrame:
-    """All records of accepted files, with ``landed_at`` kept for tie-breaks.
+def records_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Records of accepted files from parsed lines.
 
-    Columns: file_name, line_no, elem_pos, landed_at, src (variant).
-    Rejected files are removed by an anti-join on the (small) set of bad
-    file names; adaptive execution broadcasts that set when it is small and
-    shuffles it otherwise.
+    Columns: file_name, line_no, elem_pos, landed_at, src (variant). Rejected
+    files are removed by an anti-join on the distinct bad file names, a set
+    adaptive execution broadcasts when it is small and shuffles otherwise.
+    When ``parsed`` is a stored table the bad-file pass reads only the
+    file_name and line_ok columns.
     """
-    parsed = parse_lines(lines)
     bad_files = parsed.filter(~F.col("line_ok")).select("file_name").distinct()
     good = parsed.join(bad_files, "file_name", "left_anti")
-    return _records_of(good)
+    elements = F.coalesce(as_array("value"), F.array(F.col("value")))
+    return (good.select("file_name", "line_no", "landed_at", F.posexplode(elements).alias("elem_pos", "src"))
+            .withColumn("elem_pos", F.col("elem_pos").cast("int")))
+
+
+def raw_records(lines: DataFrame) -> DataFrame:
+    """All records of accepted files, with ``landed_at`` kept for tie-breaks."""
+    return records_from_parsed(parse_lines(lines))
 
 
 def with_record_summary(records: DataFrame) -> DataFrame:
@@ -88,14 +86,21 @@ def with_record_summary(records: DataFrame) -> DataFrame:
             .withColumn("review_count", F.array_size(as_array("src", "$.reviews")).cast("int")))
 
 
+RAW_COLUMNS = ("file_name", "line_no", "elem_pos", "place_id", "review_count", "src")
+
+
 def ingest(lines: DataFrame) -> DataFrame:
     """The raw record table: one row per record of an accepted file.
 
     Columns: file_name, line_no, elem_pos, place_id, review_count, src.
     Repeated places are all kept.
     """
-    return (with_record_summary(raw_records(lines))
-            .select("file_name", "line_no", "elem_pos", "place_id", "review_count", "src"))
+    return with_record_summary(raw_records(lines)).select(*RAW_COLUMNS)
+
+
+def ingest_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The raw record table from already parsed lines."""
+    return with_record_summary(records_from_parsed(parsed)).select(*RAW_COLUMNS)
 
 
 def file_stats(lines: DataFrame) -> DataFrame:
