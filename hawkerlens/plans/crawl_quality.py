@@ -164,3 +164,18 @@ def place_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_dedup_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_conflicts(occurrences(_records_at(spark, data_dir)))
+
+
+def place_title_history(records: DataFrame) -> DataFrame:
+    """Every distinct title a place carried across crawls, with how many
+    records used it and when it was first and last landed; renamed places
+    and spacing variants show up as several rows for one placeId."""
+    rows = place_rows(records).filter(F.col("placeId").isNotNull())
+    return rows.groupBy("placeId", "title").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"))
+
+
+def place_title_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return place_title_history(_records_at(spark, data_dir))

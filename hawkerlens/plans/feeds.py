@@ -209,6 +209,22 @@ def news_duplicate_audit(articles: DataFrame) -> DataFrame:
                     "within_poll_repeat", "urls", "several_urls"))
 
 
+def news_story_lifetime(articles: DataFrame) -> DataFrame:
+    """Per story key (NULL as ''): first and last poll that carried it, the
+    polls and distinct URLs, and the hours from publication to the first
+    poll, which measures how late stories reach the feed."""
+    keyed = articles.select("*", *_story_key())
+    published = F.try_to_timestamp(F.col("publishedAt"), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    stats = keyed.groupBy("__k_source", "__k_title", "__k_description").agg(
+        F.min("fetched_at").alias("first_polled"), F.max("fetched_at").alias("last_polled"),
+        F.count_distinct("poll_id").alias("polls"), F.count_distinct("url").alias("urls"),
+        F.min(published).alias("__published"))
+    lag = (F.unix_micros("first_polled") - F.unix_micros("__published")) / F.lit(3600 * 1000000)
+    return stats.select(F.col("__k_source").alias("source"), F.col("__k_title").alias("title"),
+                        F.col("__k_description").alias("description"), "first_polled", "last_polled",
+                        "polls", "urls", lag.alias("hours_to_first_poll"))
+
+
 def news_trend_daily(report: DataFrame, daily: DataFrame) -> DataFrame:
     totals = daily.groupBy(F.col("day").alias("date")).agg(F.sum("stories").alias("stories"))
     return (report.join(totals, "date", "left")
@@ -316,6 +332,10 @@ def news_duplicate_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_duplicate_audit(news_articles_flat_query(spark, data_dir))
 
 
+def news_story_lifetime_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return news_story_lifetime(news_articles_flat_query(spark, data_dir))
+
+
 def news_trend_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_trend_daily(trend_report_query(spark, data_dir), news_daily_counts_query(spark, data_dir))
 

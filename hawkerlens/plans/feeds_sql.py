@@ -149,3 +149,11 @@ WHERE w.active GROUP BY w.channel_id, w.channel_title"""
 
 FEED_REFRESH_SQL = ("SELECT strftime(timezone('Asia/Singapore', " + FEEDS_AS_OF +
                     "), '%Y-%m-%d %H:%M:%S') AS stamp")
+
+NEWS_STORY_LIFETIME_SQL = "WITH " + ARTICLES_CTE + r"""
+SELECT coalesce(source, '') AS source, coalesce(title, '') AS title, coalesce(description, '') AS description,
+  min(fetched_at) AS first_polled, max(fetched_at) AS last_polled, count(DISTINCT poll_id) AS polls,
+  count(DISTINCT url) AS urls,
+  (epoch_us(min(fetched_at)) - epoch_us(min(try_strptime(publishedAt, '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMPTZ)))
+    / 3600000000.0 AS hours_to_first_poll
+FROM articles GROUP BY ALL"""

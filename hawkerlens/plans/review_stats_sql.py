@@ -148,3 +148,7 @@ s AS (
   FROM occurrences WHERE reviewId IS NOT NULL GROUP BY reviewId
 )
 SELECT * FROM s WHERE placeId_varies OR text_varies OR stars_varies OR reviewerId_varies"""
+
+PLACE_TITLE_HISTORY_SQL = _with(RECORDS_CTE, PLACE_ROWS_CTE) + r"""
+SELECT placeId, title, count(*) AS records, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM place_rows WHERE placeId IS NOT NULL GROUP BY placeId, title"""

@@ -144,3 +144,21 @@ def test_failed_refresh_keeps_old_stamp(spark, scratch):
     with pytest.raises(Exception):
         jobs.refresh_feeds(spark, broken, polls, history, broken, broken, dt.datetime(2022, 6, 2), root)
     assert [r.stamp for r in store.read_report(spark, f"{root}/refresh_stamp", "stamp string").collect()] == ["old"]
+
+
+def test_jsonl_landing_stream(spark, scratch, tmp_path):
+    # Crawler files as they land: one accepted, one cut off mid-record (made up for the test).
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "crawl_a.jsonl").write_text('{"placeId": "p1", "reviews": [{"reviewId": "r1"}]}\n'
+                                           '[{"placeId": "p2"}, {"placeId": "p3"}]\n')
+    (landing / "crawl_b.jsonl").write_text('{"placeId": "p9"}\n{"placeId": ')
+    query = crawl_stream.start_ingest(crawl_stream.read_jsonl_stream(spark, str(landing), 1),
+                                      f"{scratch}/raw", f"{scratch}/rej", f"{scratch}/cp")
+    query.awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.elem_pos, r.place_id, r.review_count)
+                 for r in crawl_stream.read_raw(spark, f"{scratch}/raw").collect())
+    assert got == [("crawl_a.jsonl", 1, 0, "p1", 1), ("crawl_a.jsonl", 2, 0, "p2", None),
+                   ("crawl_a.jsonl", 2, 1, "p3", None)]
+    rejected = crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()
+    assert [(r.file_name, r.lines, r.first_bad_line) for r in rejected] == [("crawl_b.jsonl", 2, 2)]

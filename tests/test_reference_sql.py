@@ -61,6 +61,8 @@ CASES = {
     "video_items_flat": (feeds.video_items_flat_query, feeds_sql.VIDEO_ITEMS_FLAT_SQL),
     "video_report": (feeds.video_report_query, feeds_sql.VIDEO_REPORT_SQL),
     "video_channel_summary": (feeds.video_channel_summary_query, feeds_sql.VIDEO_CHANNEL_SUMMARY_SQL),
+    "place_title_history": (crawl_quality.place_title_history_query, review_stats_sql.PLACE_TITLE_HISTORY_SQL),
+    "news_story_lifetime": (feeds.news_story_lifetime_query, feeds_sql.NEWS_STORY_LIFETIME_SQL),
 }
 
 
