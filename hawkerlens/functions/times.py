@@ -6,8 +6,9 @@ so results do not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 # The review platform's time text: ISO date-time with milliseconds and a 'Z'.
 ISO_MILLIS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d\.\d{3}Z$"
@@ -56,3 +57,9 @@ def local_date(instant: Column | str, zone: str) -> Column:
 def format_in_zone(instant: Column | str, zone: str, fmt: str) -> Column:
     """Text of an instant's wall clock in ``zone`` using a datetime pattern."""
     return F.date_format(wall_clock(instant, zone), fmt)
+
+
+def label_all_zone_less(df: DataFrame, zone: str) -> DataFrame:
+    """Relabel every zone-less timestamp column of ``df`` as ``zone`` time."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    return df.withColumns({n: label_zone(n, zone) for n in names}) if names else df

@@ -117,3 +117,10 @@ def test_cleaned_reviews(spark):
     r1 = t.processed.filter(F.col("reviewId") == "r1").select(F.unix_micros("publishedDate").alias("u")).first()
     assert r1.u == int(dt.datetime(2022, 6, 1, 12, 30, 0, 123000, tzinfo=dt.timezone.utc).timestamp() * 1e6)
     assert sorted(r.reviewId for r in t.with_text.collect()) == ["r1", "r3", "r5", "r6", "r7"]
+
+
+def test_convert_mode_reads_clock_as_utc(spark):
+    t = R.ReviewTables(crawl_lines(spark))
+    converted = R.clean_reviews(t.reviews, relabel=False)
+    r1 = converted.filter(F.col("reviewId") == "r1").select(F.unix_micros("publishedDate").alias("u")).first()
+    assert r1.u == int(dt.datetime(2022, 6, 1, 20, 30, 0, 123000, tzinfo=dt.timezone.utc).timestamp() * 1e6)

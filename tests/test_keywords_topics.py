@@ -147,3 +147,20 @@ def test_heavy_hitters_close_to_exact(spark):
     assert [r.rank for r in got] == [1, 2, 3, 4, 5]
     for r in got:
         assert abs(r.count_est - exact[r.keyword]) <= 0.001 * 20000
+
+
+def test_model_topics_dataflow(spark):
+    class FixedScorer:
+        """A stand-in classifier: logits from word counts, enough to drive the dataflow."""
+
+        def logits(self, texts, labels):
+            return np.array([[float(t.lower().count(label)) for label in labels] for t in texts])
+
+    texts = spark.createDataFrame([("r1", "service service taste"), ("r2", "  "), ("r3", "price")],
+                                  "reviewId string, processed string")
+    rows = TP.model_topics(texts.repartition(2), FixedScorer()).collect()
+    assert {r.reviewId for r in rows} == {"r1", "r3"}
+    r1 = sorted((r.rank, r.labels) for r in rows if r.reviewId == "r1")
+    assert [lab for _, lab in r1] == ["service", "taste", "price", "portion"]
+    for rid in ("r1", "r3"):
+        assert math.isclose(sum(r.scores for r in rows if r.reviewId == rid), 1.0, rel_tol=1e-9)
