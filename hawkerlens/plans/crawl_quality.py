@@ -81,7 +81,7 @@ def _violates(rule: str, type_name, value) -> F.Column:
     return checked & ~ok
 
 
-def _checks(obj, rules, prefix: str):
+def _rule_checks(obj, rules, prefix: str):
     items = []
     for field, rule in rules:
         value = F.try_variant_get(obj, "$." + field, "variant")
@@ -107,9 +107,9 @@ def type_violations(records: DataFrame) -> DataFrame:
         return F.transform(checks, lambda v: F.struct(review_pos.alias("review_pos"), v["field"].alias("field"),
                                                       v["value"].alias("value")))
 
-    place_found = tagged(_checks(F.col("src"), PLACE_TYPE_RULES, ""), F.lit(None).cast("int"))
+    place_found = tagged(_rule_checks(F.col("src"), PLACE_TYPE_RULES, ""), F.lit(None).cast("int"))
     review_found = F.flatten(F.transform(reviews, lambda e, i: tagged(
-        _checks(e, REVIEW_TYPE_RULES, REVIEW_FIELD_PREFIX), i.cast("int"))))
+        _rule_checks(e, REVIEW_TYPE_RULES, REVIEW_FIELD_PREFIX), i.cast("int"))))
     found = records.select(*pos, F.explode(F.concat(place_found, review_found)).alias("v"))
     return found.select(*pos, "v.review_pos", "v.field", "v.value")
 

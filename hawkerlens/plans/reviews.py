@@ -22,7 +22,7 @@ from hawkerlens.session import shared_dir
 from hawkerlens.sources import crawl
 from hawkerlens.sources.landing import table_path
 
-# The dish the reference job looks for: both words in a title, or the phrase
+# The dish places are flagged for by default: both words in a title, or the phrase
 # in a review.
 DISH_TITLE_TERMS = ("chicken", "rice")
 DISH_PHRASE = "chicken rice"
