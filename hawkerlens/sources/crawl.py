@@ -15,7 +15,7 @@ or a truncated value all break it. One parse per line, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hawkerlens.functions.json_values import as_array, as_text, json_type
@@ -27,13 +27,20 @@ _END_MARK_JSON = '"\\u0000end-of-line"'
 LINE_COLUMNS = ("file_name", "line_no", "landed_at", "body")
 
 
+def _wrap(body: Column) -> Column:
+    """Parse a line inside a two-element array ending with the marker."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n," + _END_MARK_JSON + "]")))
+
+
+def _wrapped_ok(wrapped: Column) -> Column:
+    return (F.coalesce(F.array_size(as_array(wrapped)) == 2, F.lit(False))
+            & F.coalesce(as_text(wrapped, "$[1]") == _END_MARK, F.lit(False)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_ok`` (strict single-JSON-value check) and ``value`` (variant)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n," + _END_MARK_JSON + "]")))
-    ok = (F.coalesce(F.array_size(as_array(wrapped)) == 2, F.lit(False))
-          & F.coalesce(as_text(wrapped, "$[1]") == _END_MARK, F.lit(False)))
-    return (lines.withColumn("__wrapped", wrapped)
-            .withColumn("line_ok", ok)
+    return (lines.withColumn("__wrapped", _wrap(F.col("body")))
+            .withColumn("line_ok", _wrapped_ok(F.col("__wrapped")))
             .withColumn("value", F.when(F.col("line_ok"), F.try_variant_get("__wrapped", "$[0]", "variant")))
             .drop("__wrapped"))
 
@@ -151,22 +158,68 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
 
 def read_jsonl_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Crawler JSON-lines files read whole, one file per task, split into lines.
+    """Crawler JSON-lines files as a line table (file_name, line_no, landed_at, body)."""
+    return lines_of_files(read_crawl_files(spark, path_glob))
+
+
+def _file_lines(value: Column) -> Column:
+    # A trailing newline ends the last line rather than starting an empty one.
+    return F.split(F.regexp_replace(value, r"\r?\n$", ""), r"\r?\n")
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Judge whole files ``(file_name, landed_at, value)`` without a shuffle.
+
+    Each row holds one file, so a file's lines are parsed inside one task and
+    the file is accepted when every line passes: an array ``forall``, with no
+    join on file names. Adds ``lines`` (count), ``file_ok`` and ``parsed``
+    (array of wrapped values).
+    """
+    return (files.withColumn("__lines", _file_lines(F.col("value")))
+            .withColumn("parsed", F.transform("__lines", _wrap))
+            .withColumn("lines", F.size("__lines").cast("bigint"))
+            .withColumn("file_ok", F.forall("parsed", _wrapped_ok))
+            .drop("__lines"))
+
+
+def records_of_files(files: DataFrame) -> DataFrame:
+    """Records of accepted whole files: file_name, line_no, elem_pos, landed_at, src."""
+    judged = parse_files(files).filter(F.col("file_ok"))
+    per_line = judged.select("file_name", "landed_at", F.posexplode("parsed").alias("pos", "w")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "landed_at",
+        F.try_variant_get("w", "$[0]", "variant").alias("value"))
+    elements = F.coalesce(as_array("value"), F.array(F.col("value")))
+    return (per_line.select("file_name", "line_no", "landed_at", F.posexplode(elements).alias("elem_pos", "src"))
+            .withColumn("elem_pos", F.col("elem_pos").cast("int")))
+
+
+def ingest_files(files: DataFrame) -> DataFrame:
+    """The raw record table from whole files."""
+    return with_record_summary(records_of_files(files)).select(*RAW_COLUMNS)
 
-    Meant for crawler output, which is many small files; ``landed_at`` is the
-    file's modification time. Line numbers count from 1.
+
+def rejected_of_files(files: DataFrame) -> DataFrame:
+    """Quarantine list from whole files."""
+    judged = parse_files(files).filter(~F.col("file_ok"))
+    flags = F.transform("parsed", lambda w, i: F.when(~_wrapped_ok(w), i + 1))
+    bad = F.filter(flags, lambda x: x.isNotNull())
+    return judged.select("file_name", "lines", F.size(bad).cast("bigint").alias("bad_lines"),
+                         F.array_min(bad).cast("int").alias("first_bad_line"), "landed_at")
+
+
+def read_crawl_files(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Crawler JSON-lines files read whole: one row per file, one file per task.
+
+    ``landed_at`` is the file's modification time. Whole-file reads suit
+    crawler output (many files of up to a few hundred lines); a single huge
+    file is better landed as a line table.
     """
-    files = (spark.read.text(path_glob, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"),
-                     F.col("value")))
-    return lines_of_files(files)
+    return (spark.read.text(path_glob, wholetext=True)
+            .select(F.col("_metadata.file_name").alias("file_name"),
+                    F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value")))
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
     """Split whole-file text ``(file_name, landed_at, value)`` into lines."""
-    # A trailing newline ends the last line rather than starting an empty one.
-    text = F.regexp_replace("value", r"\r?\n$", "")
-    return (files.select("file_name", "landed_at",
-                         F.posexplode(F.split(text, r"\r?\n")).alias("pos", "body"))
+    return (files.select("file_name", "landed_at", F.posexplode(_file_lines(F.col("value"))).alias("pos", "body"))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "landed_at", "body"))

@@ -31,15 +31,37 @@ def read_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def read_jsonl_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream crawler JSON-lines files, each read whole and split into lines."""
+def read_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream crawler JSON-lines files, one row per whole file."""
     reader = spark.readStream.format("text").option("wholetext", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(landing_dir).select(
+    return reader.load(landing_dir).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"), "value")
-    return crawl.lines_of_files(files)
+
+
+def read_jsonl_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream crawler JSON-lines files as lines (for the line-based jobs)."""
+    return crawl.lines_of_files(read_file_stream(spark, landing_dir, files_per_batch))
+
+
+def start_file_ingest(files: DataFrame, raw_root: str, rejected_root: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Like ``start_ingest`` for a stream of whole files: every file is
+    judged inside its own task, so a micro-batch needs no shuffle."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            store.append_batch(crawl.ingest_files(batch), raw_root, batch_id)
+            store.append_batch(crawl.rejected_of_files(batch), rejected_root, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = files.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def start_ingest(lines: DataFrame, raw_root: str, rejected_root: str, checkpoint: str,

@@ -124,3 +124,19 @@ def test_convert_mode_reads_clock_as_utc(spark):
     converted = R.clean_reviews(t.reviews, relabel=False)
     r1 = converted.filter(F.col("reviewId") == "r1").select(F.unix_micros("publishedDate").alias("u")).first()
     assert r1.u == int(dt.datetime(2022, 6, 1, 20, 30, 0, 123000, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+
+
+def test_whole_file_ingest_equals_line_ingest(spark, tmp_path):
+    # Crawler files as they land (made up for the test): one good, one cut off, one with trailing text.
+    (tmp_path / "a.jsonl").write_text("\n".join(A_LINES) + "\n")
+    (tmp_path / "b.jsonl").write_text("\n".join(B_LINES))
+    (tmp_path / "c.jsonl").write_text("\n".join(C_LINES) + "\n")
+    (tmp_path / "d.jsonl").write_text('{"placeId": "p7"}\n{"placeId": "p8"} extra\n{"placeId": "p9"}\n')
+    files = crawl.read_crawl_files(spark, str(tmp_path / "*.jsonl"))
+    by_files = crawl.ingest_files(files).drop("src")
+    by_lines = crawl.ingest(crawl.lines_of_files(files)).drop("src")
+    assert by_files.count() == 7 and by_files.exceptAll(by_lines).count() == 0
+    rejected = sorted(tuple(r) for r in crawl.rejected_of_files(files).drop("landed_at").collect())
+    assert rejected == [("c.jsonl", 2, 1, 2), ("d.jsonl", 3, 1, 2)]
+    plan = crawl.ingest_files(files)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -162,3 +162,16 @@ def test_jsonl_landing_stream(spark, scratch, tmp_path):
                    ("crawl_a.jsonl", 2, 1, "p3", None)]
     rejected = crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()
     assert [(r.file_name, r.lines, r.first_bad_line) for r in rejected] == [("crawl_b.jsonl", 2, 2)]
+
+
+def test_whole_file_stream(spark, scratch, tmp_path):
+    # Crawler files as they land (made up for the test).
+    landing = tmp_path / "files"
+    landing.mkdir()
+    (landing / "crawl_a.jsonl").write_text('{"placeId": "p1"}\n[{"placeId": "p2"}, {"placeId": "p3"}]\n')
+    (landing / "crawl_b.jsonl").write_text('{"placeId": "p9"}\n{"placeId": ')
+    crawl_stream.start_file_ingest(crawl_stream.read_file_stream(spark, str(landing), 1), f"{scratch}/raw",
+                                   f"{scratch}/rej", f"{scratch}/cp").awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.elem_pos, r.place_id) for r in crawl_stream.read_raw(spark, f"{scratch}/raw").collect())
+    assert got == [("crawl_a.jsonl", 1, 0, "p1"), ("crawl_a.jsonl", 2, 0, "p2"), ("crawl_a.jsonl", 2, 1, "p3")]
+    assert [r.file_name for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["crawl_b.jsonl"]
