@@ -92,15 +92,32 @@ def test_crawl_stream_survives_restart_and_late_files(spark, scratch):
     assert [r.file_name for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["c.jsonl"]
 
 
-def test_review_table_stream(spark, scratch):
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_review_table_stream(spark, scratch, compact_every):
     lines = crawl_lines(spark)
     landing, cp = f"{scratch}/landing", f"{scratch}/cp"
+    # The newest file first, then older ones; each start is a restart from the checkpoint.
     for name in ("b.jsonl", "a.jsonl", "c.jsonl"):
         _land_lines(spark, lines.filter(F.col("file_name") == name), landing)
         crawl_stream.start_review_table(crawl_stream.read_line_stream(spark, landing, 1), f"{scratch}/rv",
-                                        cp).awaitTermination()
+                                        cp, compact_every=compact_every).awaitTermination()
     got = crawl_stream.read_review_table(spark, f"{scratch}/rv")
     expected = R.ReviewTables(lines).reviews
+    assert got.count() == expected.count() == 7
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_review_change_log_replay_changes_nothing(spark, scratch):
+    lines = crawl_lines(spark)
+    root = f"{scratch}/rv"
+    ranked = crawl_stream._ranked_batch(lines.filter(F.col("file_name") == "a.jsonl"))
+    for batch_id in (0, 0):
+        store.append_batch(ranked.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{root}/changes", batch_id)
+    crawl_stream.compact_review_table(spark, root, 0)
+    again = crawl_stream._ranked_batch(lines.filter(F.col("file_name") == "b.jsonl"))
+    store.append_batch(again.withColumn("batch_id", F.lit(1).cast("bigint")), f"{root}/changes", 1)
+    got = crawl_stream.read_review_table(spark, root)
+    expected = R.ReviewTables(lines.filter(F.col("file_name") != "c.jsonl")).reviews
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
