@@ -164,3 +164,21 @@ def test_model_topics_dataflow(spark):
     assert [lab for _, lab in r1] == ["service", "taste", "price", "portion"]
     for rid in ("r1", "r3"):
         assert math.isclose(sum(r.scores for r in rows if r.reviewId == rid), 1.0, rel_tol=1e-9)
+
+
+def test_token_windows_cover_every_token():
+    from hawkerlens.operators.models import token_windows
+    ids = [101] + list(range(1, 24)) + [102]
+    windows = token_windows(ids, 8)
+    assert all(len(w) <= 8 and w[0] == 101 and w[-1] == 102 for w in windows)
+    assert [t for w in windows for t in w[1:-1]] == list(range(1, 24))
+    assert token_windows([101, 5, 102], 8) == [[101, 5, 102]]
+
+
+def test_word_windows_cover_whole_text():
+    from hawkerlens.operators.models import word_windows
+    text = " ".join(f"w{i}" for i in range(1000))
+    windows = word_windows(text, lambda w: len(w.split()) <= 70, words_per_window=200)
+    assert all(len(w.split()) <= 70 for w in windows)
+    assert " ".join(windows).split() == text.split()
+    assert word_windows("", lambda w: True) == [""]
