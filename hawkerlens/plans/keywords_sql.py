@@ -46,7 +46,7 @@ FROM with_text"""
 
 SEEDED_TOPICS_CTE = r"""
 scorable AS (SELECT * FROM with_text WHERE regexp_matches(processed, '\S')),
-labels AS (SELECT * FROM (VALUES ('price', 0), ('portion', 1), ('taste', 2), ('service', 3)) AS l(label, ord)),
+labels AS (SELECT label, min(label_order) AS ord FROM topic_seeds GROUP BY label),
 hits AS (
   SELECT c.reviewId, s.label, count(DISTINCT s.seed_word) AS n
   FROM candidates c JOIN topic_seeds s ON s.seed_word = c.term
@@ -65,7 +65,7 @@ scored AS (
 ),
 topics AS (
   SELECT reviewId, label AS labels, score AS scores,
-    CAST(row_number() OVER (PARTITION BY reviewId ORDER BY score DESC, ord) AS INTEGER) AS rank
+    CAST(row_number() OVER (PARTITION BY reviewId ORDER BY score DESC, ord, label) AS INTEGER) AS rank
   FROM scored
 )"""
 

@@ -59,6 +59,16 @@ def _equals(value: str):
     return lambda x: x == F.lit(value)
 
 
+def seed_labels(seeds: DataFrame) -> list[str]:
+    """The topic labels of a seed table in their tie-break order.
+
+    A seed table is a small dimension table (a few rows per label), so its
+    distinct labels are read as a parameter list.
+    """
+    rows = seeds.groupBy("label").agg(F.min("label_order").alias("o")).orderBy("o", "label").collect()
+    return [r.label for r in rows]
+
+
 def seed_logits(texts: DataFrame, stop_terms: DataFrame, seeds: DataFrame,
                 labels: Sequence[str] = TOPIC_LABELS) -> DataFrame:
     """Per review, the count of each label's distinct seed words among its candidates."""
@@ -72,7 +82,9 @@ def seed_logits(texts: DataFrame, stop_terms: DataFrame, seeds: DataFrame,
 
 
 def seeded_topics(texts: DataFrame, stop_terms: DataFrame, seeds: DataFrame,
-                  labels: Sequence[str] = TOPIC_LABELS) -> DataFrame:
+                  labels: Sequence[str] | None = None) -> DataFrame:
+    """Seed-word topic scores; labels default to those of the seed table."""
+    labels = list(labels) if labels is not None else seed_labels(seeds)
     return rank_topics(seed_logits(texts, stop_terms, seeds, labels), labels)
 
 

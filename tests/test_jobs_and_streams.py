@@ -44,7 +44,8 @@ def test_report_round_trip_reads_blank_as_empty(spark, scratch):
 def test_rebuild_twice_gives_the_same_tables(spark, scratch):
     lines = crawl_lines(spark)
     vocab = spark.createDataFrame([("the", None, True, [1.0])], "term string, lemma string, is_stop boolean, vector array<float>")
-    seeds = spark.createDataFrame([("price", 1, "price")], "label string, label_order int, seed_word string")
+    seeds = spark.createDataFrame([("price", 1, "price"), ("portion", 2, "portion"), ("taste", 3, "tasty"),
+                                   ("service", 4, "slow")], "label string, label_order int, seed_word string")
     first = jobs.rebuild_reviews(spark, lines, vocab, seeds, f"{scratch}/w")
     second = jobs.rebuild_reviews(spark, lines, vocab, seeds, f"{scratch}/w")
     assert first.exceptAll(second).count() == 0 and first.count() == 5
