@@ -85,31 +85,33 @@ def occurrences(records: DataFrame) -> DataFrame:
         as_whole_number(r, "$.likesCount").alias("likesCount"))
 
 
-def occurrence_rank() -> Column:
+def occurrence_rank(nulls_first: bool = True) -> Column:
     """Winner order for reviewers and reviews: the highest reviewer review
-    count with NULL above every number, then the newest crawl position."""
+    count, a missing count ranking above every number (below with
+    ``nulls_first=False``), then the newest crawl position."""
     n = F.col("reviewerNumberOfReviews")
-    return F.struct(n.isNull().alias("n_missing"), F.coalesce(n, F.lit(-(1 << 62))).alias("n"),
+    missing = n.isNull() if nulls_first else n.isNotNull()
+    return F.struct(missing.alias("n_missing"), F.coalesce(n, F.lit(-(1 << 62))).alias("n"),
                     *[F.col(c) for c in RECORD_POSITION], F.col("review_pos"))
 
 
-def reviewers(occ: DataFrame) -> DataFrame:
+def reviewers(occ: DataFrame, nulls_first: bool = True) -> DataFrame:
     """One row per reviewerId from its highest-ranked occurrence."""
-    return best_per_key(occ, ["reviewerId"], [occurrence_rank()],
+    return best_per_key(occ, ["reviewerId"], [occurrence_rank(nulls_first)],
                         ["isLocalGuide", "reviewerNumberOfReviews"])
 
 
-def ranked_reviews(occ: DataFrame) -> DataFrame:
+def ranked_reviews(occ: DataFrame, nulls_first: bool = True) -> DataFrame:
     """One row per reviewId from its highest-ranked occurrence, keeping the
     rank as ``winner_rank`` so later merges can compare against it."""
-    return best_per_key(occ.withColumn("winner_rank", occurrence_rank()), ["reviewId"],
+    return best_per_key(occ.withColumn("winner_rank", occurrence_rank(nulls_first)), ["reviewId"],
                         [F.col("winner_rank")],
                         [c for c in REVIEW_COLUMNS if c != "reviewId"] + ["winner_rank"])
 
 
-def reviews(occ: DataFrame) -> DataFrame:
+def reviews(occ: DataFrame, nulls_first: bool = True) -> DataFrame:
     """The review table: one row per reviewId."""
-    return ranked_reviews(occ).select(*REVIEW_COLUMNS)
+    return ranked_reviews(occ, nulls_first).select(*REVIEW_COLUMNS)
 
 
 def review_flags(review_table: DataFrame, phrase: str) -> DataFrame:

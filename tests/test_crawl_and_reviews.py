@@ -140,3 +140,10 @@ def test_whole_file_ingest_equals_line_ingest(spark, tmp_path):
     assert rejected == [("c.jsonl", 2, 1, 2), ("d.jsonl", 3, 1, 2)]
     plan = crawl.ingest_files(files)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_missing_counts_can_rank_last(spark):
+    t = R.ReviewTables(crawl_lines(spark))
+    got = {r.reviewerId: (r.isLocalGuide, r.reviewerNumberOfReviews)
+           for r in R.reviewers(t.occurrences, nulls_first=False).collect()}
+    assert got["u2"] == (True, 10) and got["u1"] == (True, 9)
