@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hawkerlens.functions.json_values import as_array, as_object, is_json_integer, is_json_number, json_type
+from hawkerlens.functions.json_values import as_array, as_object, is_json_integer, is_json_number
 from hawkerlens.functions.times import parse_iso_millis_z
-from hawkerlens.plans.reviews import occurrences, place_rows, tables_at
+from hawkerlens.plans.reviews import occurrences, place_rows
 from hawkerlens.sources import crawl
 from hawkerlens.sources.landing import table_path
 

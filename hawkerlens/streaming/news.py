@@ -10,7 +10,6 @@ changes nothing. There is no watermark, so late articles are never dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hawkerlens.plans import feeds
