@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for keyword candidates, vocabulary
 similarity, token sets and the seed-word topic scores."""
 
-from hawkerlens.plans.reviews_sql import OCCURRENCES_CTE, PROCESSED_CTE, RECORDS_CTE, REVIEWS_CTE, _with
+from hawkerlens.plans.reviews_sql import (OCCURRENCES_CTE, PLACE_ROWS_CTE, PLACES_CTE, PROCESSED_CTE, RECORDS_CTE,
+                                          REVIEWS_CTE, _with)
 
 CANDIDATES_CTE = r"""
 candidates AS (
@@ -76,3 +77,12 @@ SELECT r.placeId, t.labels AS label, count(DISTINCT t.reviewId) AS reviews,
        count(*) FILTER (WHERE t.rank = 1) / count(DISTINCT t.reviewId) AS share
 FROM topics t JOIN reviews r ON r.reviewId = t.reviewId
 WHERE r.placeId IS NOT NULL GROUP BY r.placeId, t.labels"""
+
+TOPIC_SHARE_BY_COUNTRY_MONTH_SQL = _with(*_BASE, PLACE_ROWS_CTE, PLACES_CTE, CANDIDATES_CTE, SEEDED_TOPICS_CTE) + r"""
+SELECT p.countryCode, CAST(date_trunc('month', r.publishedDate) AS DATE) AS month, t.labels AS label,
+       count(DISTINCT t.reviewId) AS reviews,
+       count(*) FILTER (WHERE t.rank = 1) / count(DISTINCT t.reviewId) AS share
+FROM topics t JOIN reviews r ON r.reviewId = t.reviewId
+LEFT JOIN places p ON p.placeId = r.placeId AND p.placeId IS NOT NULL
+WHERE r.publishedDate IS NOT NULL
+GROUP BY ALL"""

@@ -139,3 +139,29 @@ def place_topic_share(topic_rows: DataFrame, review_table: DataFrame) -> DataFra
 def place_topic_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables_at(spark, data_dir, materialize=True)
     return place_topic_share(_topics(spark, data_dir, t.with_text), t.reviews)
+
+
+def topic_share_by_country_month(topic_rows: DataFrame, review_table: DataFrame,
+                                 place_table: DataFrame) -> DataFrame:
+    """Per country of the reviewed place, publication month and label: the
+    scored reviews and the share whose top-ranked topic is that label.
+
+    Reviews without a place row or country form the NULL country; reviews
+    without a publication time are left out. The month is that of the
+    written clock.
+    """
+    countries = place_table.filter(F.col("placeId").isNotNull()).select("placeId", "countryCode")
+    dated = (review_table.filter(F.col("publishedDate").isNotNull())
+             .select("reviewId", "placeId", F.trunc(F.to_date("publishedDate"), "month").alias("month"))
+             .join(countries, "placeId", "left"))
+    rows = topic_rows.join(dated, "reviewId")
+    stats = rows.groupBy("countryCode", "month", F.col("labels").alias("label")).agg(
+        F.count_distinct("reviewId").alias("reviews"),
+        F.count(F.when(F.col("rank") == 1, 1)).alias("__first"))
+    return stats.select("countryCode", "month", "label", "reviews",
+                        (F.col("__first") / F.col("reviews")).alias("share"))
+
+
+def topic_share_by_country_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables_at(spark, data_dir, materialize=True)
+    return topic_share_by_country_month(_topics(spark, data_dir, t.with_text), t.reviews, t.places)

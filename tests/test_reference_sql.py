@@ -63,6 +63,8 @@ CASES = {
     "video_channel_summary": (feeds.video_channel_summary_query, feeds_sql.VIDEO_CHANNEL_SUMMARY_SQL),
     "place_title_history": (crawl_quality.place_title_history_query, review_stats_sql.PLACE_TITLE_HISTORY_SQL),
     "news_story_lifetime": (feeds.news_story_lifetime_query, feeds_sql.NEWS_STORY_LIFETIME_SQL),
+    "topic_share_by_country_month": (topics.topic_share_by_country_month_query,
+                                     keywords_sql.TOPIC_SHARE_BY_COUNTRY_MONTH_SQL),
 }
 
 
