@@ -140,19 +140,20 @@ def file_stats(lines: DataFrame) -> DataFrame:
 def read_crawl_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed crawl lines stored as a Parquet table.
 
-    Parsing is the CPU-heavy step, so a scan that yields fewer splits than
-    the session can run at once (a small table in a few large row groups)
-    is spread round-robin first. A scan that is already wide, as at scale,
-    is left as it is and adds no shuffle.
+    Parsing is the CPU-heavy step, so a scan that yields at most half as
+    many splits as the session can run at once (a small table in a few
+    large row groups) is spread round-robin first. A scan that is already
+    wide, as at scale, is left as it is and adds no shuffle.
     """
     lines = spark.read.parquet(path).select(*LINE_COLUMNS)
     return spread_narrow_scan(lines)
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism when narrower."""
+    """Repartition round-robin to the default parallelism when the scan
+    would leave at least half of the task slots idle during the parse."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() * 2 <= slots:
         return df.repartition(slots)
     return df
 
