@@ -35,8 +35,9 @@ def as_text(v: Column | str, path: str) -> Column:
     return F.try_variant_get(_col(v), path, "string")
 
 
-def as_double(v: Column | str, path: str) -> Column:
-    return F.try_variant_get(_col(v), path, "double")
+def as_double(v: Column | str, path: str, strict: bool = False) -> Column:
+    """A double from a JSON number or numeric text; NULL otherwise, or fails with ``strict``."""
+    return (F.variant_get if strict else F.try_variant_get)(_col(v), path, "double")
 
 
 def as_boolean(v: Column | str, path: str) -> Column:
@@ -45,12 +46,15 @@ def as_boolean(v: Column | str, path: str) -> Column:
                   F.try_variant_get(_col(v), path, "boolean"))
 
 
-def as_whole_number(v: Column | str, path: str) -> Column:
+def as_whole_number(v: Column | str, path: str, strict: bool = False) -> Column:
     """A whole number from a JSON number or numeric text.
 
     Fractions round half up (4.5 gives 5), leading zeros drop ('018956' gives
-    18956), anything that is not a number or numeric text gives NULL.
+    18956). Anything that is not a number or numeric text gives NULL, or
+    fails the query with ``strict``.
     """
+    if strict:
+        return F.variant_get(_col(v), path, "decimal(38,0)").cast("bigint")
     rounded = F.try_variant_get(_col(v), path, "decimal(38,0)")
     return F.when(json_type(v, path) != "BOOLEAN", rounded.try_cast("bigint"))
 

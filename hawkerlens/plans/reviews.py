@@ -36,8 +36,12 @@ REVIEW_COLUMNS = ("placeId", "reviewId", "publishedDate", "stars", "text", "like
 RECORD_POSITION = ("landed_at", "file_name", "line_no", "elem_pos")
 
 
-def place_rows(records: DataFrame) -> DataFrame:
-    """One typed place row per crawl record, position columns kept."""
+def place_rows(records: DataFrame, strict: bool = False) -> DataFrame:
+    """One typed place row per crawl record, position columns kept.
+
+    Values that do not convert to their column type become NULL, or fail
+    the job with ``strict``.
+    """
     src = F.col("src")
     return records.select(
         *RECORD_POSITION,
@@ -50,25 +54,26 @@ def place_rows(records: DataFrame) -> DataFrame:
         as_text(src, "$.locatedIn").alias("locatedIn"),
         as_text(src, "$.neighborhood").alias("neighborhood"),
         as_text(src, "$.street").alias("street"),
-        as_whole_number(src, "$.postalCode").alias("postalCode"),
-        as_double(src, "$.location.lat").alias("latitude"),
-        as_double(src, "$.location.lng").alias("longitude"),
+        as_whole_number(src, "$.postalCode", strict).alias("postalCode"),
+        as_double(src, "$.location.lat", strict).alias("latitude"),
+        as_double(src, "$.location.lng", strict).alias("longitude"),
         F.replace(as_text(src, "$.phone"), F.lit(" "), F.lit("")).alias("phone"),
-        as_whole_number(src, "$.reviewsCount").alias("reviewsCount"),
+        as_whole_number(src, "$.reviewsCount", strict).alias("reviewsCount"),
         as_text(src, "$.url").alias("url"))
 
 
-def places(records: DataFrame) -> DataFrame:
+def places(records: DataFrame, strict: bool = False) -> DataFrame:
     """The place table: one row per placeId (NULL ids form one group)."""
-    return best_per_key(place_rows(records), ["placeId"],
+    return best_per_key(place_rows(records, strict), ["placeId"],
                         [F.col(c) for c in RECORD_POSITION], list(PLACE_COLUMNS[1:]))
 
 
-def occurrences(records: DataFrame) -> DataFrame:
+def occurrences(records: DataFrame, strict: bool = False) -> DataFrame:
     """Every review element of every record, one row per occurrence.
 
     Columns: record position, review_pos, placeId and the typed review fields.
     A record whose reviews is missing, null, empty or not an array adds none.
+    Counts that do not convert become NULL, or fail the job with ``strict``.
     """
     flat = records.select(*RECORD_POSITION, as_text("src", "$.placeId").alias("placeId"),
                           F.posexplode(as_array("src", "$.reviews")).alias("review_pos", "r"))
@@ -78,11 +83,11 @@ def occurrences(records: DataFrame) -> DataFrame:
         as_text(r, "$.reviewId").alias("reviewId"),
         as_text(r, "$.reviewerId").alias("reviewerId"),
         as_text(r, "$.text").alias("text"),
-        as_whole_number(r, "$.stars").alias("stars"),
-        as_whole_number(r, "$.reviewerNumberOfReviews").alias("reviewerNumberOfReviews"),
+        as_whole_number(r, "$.stars", strict).alias("stars"),
+        as_whole_number(r, "$.reviewerNumberOfReviews", strict).alias("reviewerNumberOfReviews"),
         as_boolean(r, "$.isLocalGuide").alias("isLocalGuide"),
         parse_iso_millis_z(as_text(r, "$.publishedAtDate")).alias("publishedDate"),
-        as_whole_number(r, "$.likesCount").alias("likesCount"))
+        as_whole_number(r, "$.likesCount", strict).alias("likesCount"))
 
 
 def occurrence_rank(nulls_first: bool = True) -> Column:

@@ -5,6 +5,8 @@ All place and review records below are made up for the tests.
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from hawkerlens.plans import reviews as R
@@ -147,3 +149,14 @@ def test_missing_counts_can_rank_last(spark):
     got = {r.reviewerId: (r.isLocalGuide, r.reviewerNumberOfReviews)
            for r in R.reviewers(t.occurrences, nulls_first=False).collect()}
     assert got["u2"] == (True, 10) and got["u1"] == (True, 9)
+
+
+def test_strict_typing_fails_on_bad_values(spark):
+    # A made-up record whose postal code is not a number.
+    lines = lines_df(spark, [("s.jsonl", 1, '{"placeId": "p1", "postalCode": "N/A", "reviewsCount": "12"}')])
+    records = crawl.raw_records(lines)
+    assert [r.postalCode for r in R.places(records).collect()] == [None]
+    with pytest.raises(Exception):
+        R.places(records, strict=True).collect()
+    ok = lines_df(spark, [("s.jsonl", 1, '{"placeId": "p1", "postalCode": "018956", "reviewsCount": 4.5}')])
+    assert [(r.postalCode, r.reviewsCount) for r in R.places(crawl.raw_records(ok), strict=True).collect()] == [(18956, 5)]
