@@ -66,9 +66,20 @@ def field_profile(records: DataFrame) -> DataFrame:
                     (F.col("records") - F.col("present") - F.col("nulls")).alias("missing")))
 
 
-def _violates(rule: str, type_name, value) -> F.Column:
+# The checked number fields read as their JSON token text, to tell 5.0 from 5
+# (the variant value keeps only the number).
+TOKEN_STRUCT = ("struct<postalCode: string, reviewsCount: string, reviews: array<struct<stars: string, "
+                "likesCount: string, reviewerNumberOfReviews: string>>>")
+TOKEN_SCHEMA = f"array<{TOKEN_STRUCT}>"
+
+
+def _violates(rule: str, type_name, value, token=None) -> F.Column:
     if rule == "whole":
-        ok = is_json_integer(type_name) | ((type_name == "STRING") & F.try_variant_get(value, "$", "string").rlike("^[0-9]+$"))
+        integer = is_json_integer(type_name)
+        if token is not None:
+            # A number token with a fraction or exponent is not a JSON integer.
+            integer = integer & ~F.coalesce(token.rlike("[.eE]"), F.lit(False))
+        ok = integer | ((type_name == "STRING") & F.try_variant_get(value, "$", "string").rlike("^[0-9]+$"))
     elif rule == "number":
         ok = is_json_number(type_name)
     elif rule == "boolean":
@@ -81,12 +92,13 @@ def _violates(rule: str, type_name, value) -> F.Column:
     return checked & ~ok
 
 
-def _rule_checks(obj, rules, prefix: str):
+def _rule_checks(obj, rules, prefix: str, tokens=None):
     items = []
     for field, rule in rules:
         value = F.try_variant_get(obj, "$." + field, "variant")
         t = F.schema_of_variant(value)
-        items.append(F.when(_violates(rule, t, value),
+        token = tokens[field] if tokens is not None and rule == "whole" else None
+        items.append(F.when(_violates(rule, t, value, token),
                             F.struct(F.lit(prefix + field).alias("field"),
                                      F.to_json(value).alias("value"))))
     return F.filter(F.array(*items), lambda x: x.isNotNull())
@@ -98,22 +110,51 @@ def type_violations(records: DataFrame) -> DataFrame:
     Missing keys and JSON null are never violations; a fractional number in
     a whole-number field is. ``value`` is the offending value as JSON text.
     Place and review checks are gathered into one array per record, so the
-    records are read once.
+    records are read once. When ``records`` carries ``tokens`` (see
+    ``type_violations_of_lines``) whole-number fields are also checked on
+    their token text, so 5.0 counts as fractional.
     """
     pos = ["file_name", "line_no", "elem_pos"]
+    has_tokens = "tokens" in records.columns
     reviews = F.coalesce(as_array("src", "$.reviews"), F.array().cast("array<variant>"))
+    review_tokens = F.col("tokens.reviews") if has_tokens else None
 
     def tagged(checks, review_pos):
         return F.transform(checks, lambda v: F.struct(review_pos.alias("review_pos"), v["field"].alias("field"),
                                                       v["value"].alias("value")))
 
-    place_found = tagged(_rule_checks(F.col("src"), PLACE_TYPE_RULES, ""), F.lit(None).cast("int"))
+    place_found = tagged(_rule_checks(F.col("src"), PLACE_TYPE_RULES, "",
+                                      F.col("tokens") if has_tokens else None), F.lit(None).cast("int"))
     review_found = F.flatten(F.transform(reviews, lambda e, i: tagged(
-        _rule_checks(e, REVIEW_TYPE_RULES, REVIEW_FIELD_PREFIX), i.cast("int"))))
+        _rule_checks(e, REVIEW_TYPE_RULES, REVIEW_FIELD_PREFIX,
+                     F.element_at(review_tokens, i + 1) if has_tokens else None), i.cast("int"))))
     found = records.select(*pos, F.explode(F.concat(place_found, review_found)).alias("v"))
     return found.select(*pos, "v.review_pos", "v.field", "v.value")
 
 
+def type_violations_of_lines(lines: DataFrame) -> DataFrame:
+    """The type-violation report straight from landed lines, with token text.
+
+    Each accepted line is read a second time by Spark's JSON reader into the
+    checked fields as text (a single object reads as a one-element array),
+    which keeps a number's written form. Lines whose elements are not all
+    objects give no token text and are checked on the value alone.
+    """
+    parsed = crawl.parse_lines(lines)
+    bad_files = parsed.filter(~F.col("line_ok")).select("file_name").distinct()
+    good = parsed.join(bad_files, "file_name", "left_anti")
+    elements = F.coalesce(as_array("value"), F.array(F.col("value")))
+    tokens = F.from_json("body", TOKEN_SCHEMA)
+    token_list = F.when(F.size(tokens) == F.size(elements), tokens)
+    paired = F.arrays_zip(elements.alias("src"),
+                          F.coalesce(token_list, F.array_repeat(F.lit(None).cast(TOKEN_STRUCT),
+                                                                F.size(elements))).alias("tokens"))
+    records = (good.select("file_name", "line_no", F.posexplode(paired).alias("elem_pos", "r"))
+               .select("file_name", "line_no", F.col("elem_pos").cast("int").alias("elem_pos"),
+                       F.col("r.src").alias("src"), F.col("r.tokens").alias("tokens")))
+    return type_violations(records)
+
+
 def _distinct_with_null(col: str) -> F.Column:
     """Distinct values of a column within a group, NULL counting as one."""
     return F.count_distinct(F.col(col)) + F.max(F.col(col).isNull().cast("int"))
@@ -155,7 +196,7 @@ def crawl_field_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_type_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_violations(_records_at(spark, data_dir))
+    return type_violations_of_lines(crawl.read_crawl_lines(spark, table_path(data_dir, "crawl_lines")))
 
 
 def place_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ All place and review records below are made up for the tests.
 import datetime as dt
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from hawkerlens.plans import reviews as R
@@ -160,3 +159,18 @@ def test_strict_typing_fails_on_bad_values(spark):
         R.places(records, strict=True).collect()
     ok = lines_df(spark, [("s.jsonl", 1, '{"placeId": "p1", "postalCode": "018956", "reviewsCount": 4.5}')])
     assert [(r.postalCode, r.reviewsCount) for r in R.places(crawl.raw_records(ok), strict=True).collect()] == [(18956, 5)]
+
+
+def test_type_violations_see_written_fractions(spark):
+    from hawkerlens.plans import crawl_quality as Q
+    # Made-up records: 5.0 and 1e3 are not JSON integers; "018956" and 7 are fine.
+    rows = [("t.jsonl", 1, '{"placeId": "p1", "postalCode": "018956", "reviewsCount": 5.0, '
+                            '"reviews": [{"stars": 7, "likesCount": 1e3, "isLocalGuide": "yes", '
+                            '"publishedAtDate": "2022-06-01T20:30:00Z"}]}'),
+            ("t.jsonl", 2, '[{"placeId": "p2", "reviewsCount": 3}, {"placeId": "p3", "reviewsCount": 2.5}]'),
+            ("t.jsonl", 3, '[{"placeId": "p4", "reviewsCount": 4.5}, 7]')]
+    got = sorted((r.line_no, r.elem_pos, r.review_pos if r.review_pos is not None else -1, r.field)
+                 for r in Q.type_violations_of_lines(lines_df(spark, rows)).collect())
+    assert got == [(1, 0, -1, "reviewsCount"), (1, 0, 0, "reviews[].isLocalGuide"),
+                   (1, 0, 0, "reviews[].likesCount"), (1, 0, 0, "reviews[].publishedAtDate"),
+                   (2, 1, -1, "reviewsCount"), (3, 0, -1, "reviewsCount")]
