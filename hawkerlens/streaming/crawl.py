@@ -71,15 +71,16 @@ def start_file_ingest(files: DataFrame, raw_root: str, rejected_root: str, check
 def start_ingest(lines: DataFrame, raw_root: str, rejected_root: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Append each accepted file's records to the raw table and each rejected
-    file to the quarantine list, one folder per micro-batch."""
+    file to the quarantine list, one folder per micro-batch. Each batch is
+    parsed once and the parsed lines are reused for both outputs."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = crawl.parse_lines(batch).persist()
         try:
-            store.append_batch(crawl.ingest(batch), raw_root, batch_id)
-            store.append_batch(crawl.rejected_files(batch), rejected_root, batch_id)
+            store.append_batch(crawl.ingest_from_parsed(parsed), raw_root, batch_id)
+            store.append_batch(crawl.rejected_from_parsed(parsed), rejected_root, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
