@@ -183,7 +183,7 @@ class ReviewTables:
 
     @cached_property
     def records(self) -> DataFrame:
-        return crawl.records_from_parsed(self._keep(crawl.parse_lines(self.lines)))
+        return crawl.records_from_parsed(self._keep(crawl.parse_lines(self.lines).drop("body")))
 
     @cached_property
     def occurrences(self) -> DataFrame:
