@@ -1,0 +1,34 @@
+"""Connected components of a large graph, kept in distributed tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hawkerlens.session import shared_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """node and component (the smallest node reachable) from links a, b.
+
+    Every node takes the smallest label among its neighbours, then the label
+    of its label, until nothing changes. The second step halves the remaining
+    distance, so long chains need few passes. Each pass is written to the
+    shared checkpoint folder, so a lost executor never restarts the loop.
+    No links give an empty table.
+    """
+    shared_dir(links.sparkSession)
+    pairs = links.select("a", "b").filter("a <> b")
+    edges = pairs.unionAll(pairs.select("b", "a")).toDF("node", "neighbour").distinct().checkpoint()
+    labels = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component")).checkpoint()
+    while True:
+        seen = (edges.join(labels.toDF("neighbour", "seen"), "neighbour")
+                .groupBy("node").agg(F.min("seen").alias("seen")))
+        lower = labels.join(seen, "node").select(
+            "node", F.least("component", "seen").alias("lower"), F.col("component").alias("before"))
+        parents = lower.select(F.col("node").alias("lower"), F.col("lower").alias("above"))
+        moved = (lower.join(parents, "lower")
+                 .select("node", F.least("lower", "above").alias("component"), "before").checkpoint())
+        labels = moved.select("node", "component")
+        if moved.filter("component <> before").isEmpty():
+            return labels
