@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hawkerlens.session import run_scoped_dir, shared_dir
@@ -26,6 +26,7 @@ TOPIC_PATTERNS = {
     "table": r"\|[^|]*\|[^|]*\|",
 }
 OTHER_TOPIC = "general"
+_PASSES_PER_JOB = 2
 
 
 @dataclass(frozen=True)
@@ -76,31 +77,34 @@ def _wanted(cells: DataFrame, target: Target) -> DataFrame:
     return sized.select(target.column, share.alias("wanted")).checkpoint()
 
 
-def rake(cells: DataFrame, targets: list[Target], tolerance: float = 1e-3, max_passes: int = 40) -> DataFrame:
+def rake(cells: DataFrame, targets: list[Target], tolerance: float = 1e-3, max_passes: int = 20) -> DataFrame:
     """Add weight to ``cells``, one row per combination with its tokens.
 
     Each pass scales the weighted tokens to every target in turn, until no
     share is off by more than ``tolerance`` of itself. Targets can contradict
-    each other when combinations are missing; ``max_passes`` then ends it.
+    each other when combinations are missing; ``max_passes`` then ends it. A
+    window here holds narrow rows, one for each combination with a value.
     """
     shared_dir(cells.sparkSession)
-    wanted = {t.column: _wanted(cells, t) for t in targets}
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     raked = cells.withColumn("weight", F.lit(1.0))
-    for _ in range(max_passes):
-        raked = raked.withColumn("off", F.lit(0.0))
-        for column, shares in wanted.items():
-            held = raked.groupBy(column).agg(F.sum(F.col("tokens") * F.col("weight")).alias("held"))
-            factor = F.coalesce(F.try_divide(F.col("wanted") * total, F.col("held")), F.lit(0.0))
-            factors = held.join(shares, column).select(column, factor.alias("factor"))
-            raked = (raked.join(factors, column).withColumn("weight", F.col("weight") * F.col("factor"))
-                     .withColumn("off", F.greatest("off", F.abs(F.col("factor") - 1))).drop("factor"))
-        raked = raked.checkpoint()
+    for t in targets:
+        raked = raked.join(_wanted(cells, t).withColumnRenamed("wanted", f"wanted_{t.column}"), t.column)
+    for _ in range(0, max_passes, _PASSES_PER_JOB):
+        for _ in range(_PASSES_PER_JOB):
+            off = F.lit(0.0)
+            for t in targets:
+                held = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(t.column))
+                factor = F.coalesce(F.try_divide(F.col(f"wanted_{t.column}") * total, held), F.lit(0.0))
+                raked = raked.withColumn(f"factor_{t.column}", factor).withColumn(
+                    "weight", F.col("weight") * F.col(f"factor_{t.column}"))
+                off = F.greatest(off, F.abs(F.col(f"factor_{t.column}") - 1))
+        raked = raked.withColumn("off", off).select(*cells.columns, "weight", "off",
+                                                    *(f"wanted_{t.column}" for t in targets)).checkpoint()
         worst = raked.agg(F.max("off")).first()[0]
-        raked = raked.drop("off")
         if worst is None or worst <= tolerance:
             break
-    return raked
+    return raked.select(*cells.columns, "weight")
 
 
 def calibrate(docs: DataFrame, targets: list[Target]) -> DataFrame:

@@ -9,7 +9,7 @@ Spark conditional expression.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,10 +24,9 @@ _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _WINDOW = 8
 _STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_echoes")
 
-# Shares of a text that rules may test, from the counts above.
+# Shares of a text that rules may test, from the counts above. Length and word
+# length are left out: they tell languages and genres apart, not quality.
 FEATURES = {
-    "n_words": "n_words",
-    "chars_per_word": "word_chars / n_words",
     "symbol_share": "n_symbols / word_chars",
     "upper_share": "n_upper / word_chars",
     "repeat_share": "n_repeat_words / n_words",
@@ -80,8 +79,7 @@ def text_counts(text: str = "text") -> Column:
 def feature(name: str) -> Column:
     """A rule feature from the struct column ``__counts``; NULL for texts without words."""
     top, _, bottom = FEATURES[name].partition(" / ")
-    value = F.col(f"__counts.{top}").cast("double")
-    return F.try_divide(value, F.col(f"__counts.{bottom}")) if bottom else value
+    return F.try_divide(F.col(f"__counts.{top}").cast("double"), F.col(f"__counts.{bottom}"))
 
 
 @dataclass(frozen=True)
@@ -127,8 +125,11 @@ def _grow(table: pd.DataFrame, poor: np.ndarray, weight: np.ndarray, thresholds:
                         best = (gain, condition)
         if best[1] is None:
             break
-        rule.append(best[1])
         inside &= best[1].holds(table)
+        # As strict as the poor rows that it covers allow.
+        values = table[best[1].feature][inside & poor]
+        rule.append(replace(best[1], value=float(values.min() if best[1].at_least else values.max())))
+        inside &= rule[-1].holds(table)
     return tuple(rule)
 
 
@@ -139,11 +140,12 @@ def _worth(rule: Rule, table: pd.DataFrame, poor: np.ndarray, weight: np.ndarray
 
 
 def learn_rules(table: pd.DataFrame, poor: np.ndarray, weight: np.ndarray | None = None, min_worth: float = 0.8,
-                max_rules: int = 12, n_thresholds: int = 48) -> list[Rule]:
+                max_rules: int = 12, n_thresholds: int = 48, min_cover: float = 0.02) -> list[Rule]:
     """An ordered list of rules that each reject mostly poor rows.
 
     A rule is kept when it is worth ``min_worth`` (0.8: nine in ten poor) on
-    the third of the rows that it was not grown on. No poor rows, no rules.
+    the third of the rows that it was not grown on, and covers ``min_cover`` of
+    the poor ones there. No poor rows, no rules.
     """
     weight = np.ones(len(table)) if weight is None else weight
     part = np.arange(len(table)) % 3 == 2
@@ -158,7 +160,8 @@ def learn_rules(table: pd.DataFrame, poor: np.ndarray, weight: np.ndarray | None
         seen = table[prune], poor[prune], weight[prune]
         while len(rule) > 1 and _worth(rule[:-1], *seen) >= _worth(rule, *seen):
             rule = rule[:-1]
-        if not rule or _worth(rule, *seen) < min_worth:
+        covered = (seen[2] * (_covered(rule, seen[0]) & seen[1])).sum()
+        if not rule or _worth(rule, *seen) < min_worth or covered < min_cover * (weight * (poor & part)).sum():
             break
         rules.append(rule)
         left &= ~_covered(rule, table)

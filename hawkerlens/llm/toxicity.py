@@ -34,6 +34,7 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "locals", "people"),
     ("disabled", "deaf", "blind", "elderly", "young"),
 )
+_IDENTITY_WORDS = frozenset(term for row in IDENTITY_TERMS for term in row)
 
 
 def text_features(text: str) -> set[str]:
@@ -41,9 +42,11 @@ def text_features(text: str) -> set[str]:
 
     ``begin*`` stands for a longer word with that beginning, ``begin**`` for
     two different ones, so inflected and compound insults count together.
+    Identity terms count as words alone: a swap then replaces all they add.
     """
     words = set(_WORD.findall(text.lower()))
-    families = Counter([w[:5] + "*" for w in words if len(w) > 5] + [w[:7] + "*" for w in words if len(w) > 7])
+    others = words - _IDENTITY_WORDS
+    families = Counter([w[:5] + "*" for w in others if len(w) > 5] + [w[:7] + "*" for w in others if len(w) > 7])
     return words.union(families, [family + "*" for family, n in families.items() if n > 1])
 
 
