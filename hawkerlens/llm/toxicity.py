@@ -103,7 +103,7 @@ def fit_weights(rows: np.ndarray, cols: np.ndarray, label: np.ndarray, weight: n
     return ToxicityModel(float(w[-1]), {word: float(w[i]) for word, i in vocabulary.items() if w[i]})
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_words: int = 4_000,
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_words: int = 1_500,
           min_chi2: float = 15.0, counterfactual: float = 1.0) -> ToxicityModel:
     """Fit the model on at most ``max_rows`` labelled documents.
 
