@@ -37,7 +37,9 @@ def as_text(v: Column | str, path: str) -> Column:
 
 def as_double(v: Column | str, path: str, strict: bool = False) -> Column:
     """A double from a JSON number or numeric text; NULL otherwise, or fails with ``strict``."""
-    return (F.variant_get if strict else F.try_variant_get)(_col(v), path, "double")
+    if strict:
+        return F.variant_get(_col(v), path, "double")
+    return F.when(json_type(v, path) != "BOOLEAN", F.try_variant_get(_col(v), path, "double"))
 
 
 def as_boolean(v: Column | str, path: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 # The review platform's time text: ISO date-time with milliseconds and a 'Z'.
-ISO_MILLIS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d\.\d{3}Z$"
+ISO_MILLIS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d\.\d{3}Z\z"
 
 
 def _col(c: Column | str) -> Column:

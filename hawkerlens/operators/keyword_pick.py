@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hawkerlens.operators.python_stage import ship_package
+from hawkerlens.operators.relational import join_on_key
 
 DEFAULT_TOP_N = 5
 DEFAULT_DIVERSITY = 0.5
@@ -97,18 +98,18 @@ def _embed_pick_batches(batches: Iterator[pd.DataFrame], embedder, top_n: int,
         out_ids, out_terms, out_picks = [], [], []
         texts = pdf["processed"].tolist()
         docs = embedder.embed(texts) if len(texts) else np.zeros((0, 0))
-        new_terms = sorted({t for terms in pdf["terms"] if terms is not None for t in terms} - term_cache.keys())
+        wanted = {t for terms in pdf["terms"] if terms is not None for t in terms}
+        if len(term_cache.keys() | wanted) > cache_limit:
+            term_cache.clear()
+        new_terms = sorted(wanted - term_cache.keys())
         if new_terms:
-            if len(term_cache) + len(new_terms) > cache_limit:
-                term_cache.clear()
             for term, vec in zip(new_terms, embedder.embed(new_terms)):
                 term_cache[term] = np.asarray(vec, dtype=np.float64)
         for row, (review_id, terms) in enumerate(zip(pdf["reviewId"], pdf["terms"])):
             if terms is None or len(terms) == 0:
                 continue
             ordered = sorted(set(terms))
-            vectors = np.array([term_cache[t] if t in term_cache else embedder.embed([t])[0] for t in ordered],
-                               dtype=np.float64)
+            vectors = np.array([term_cache[t] for t in ordered], dtype=np.float64)
             doc = np.asarray(docs[row], dtype=np.float64)
             denom = np.linalg.norm(vectors, axis=1) * np.linalg.norm(doc)
             with np.errstate(invalid="ignore", divide="ignore"):
@@ -132,6 +133,6 @@ def pick_keywords_with_embedder(texts: DataFrame, cands: DataFrame, embedder,
     """
     ship_package()
     grouped = cands.groupBy("reviewId").agg(F.collect_list("term").alias("terms"))
-    rows = texts.select("reviewId", "processed").join(grouped, "reviewId")
+    rows = join_on_key(texts.select("reviewId", "processed"), grouped, "reviewId")
     return rows.mapInPandas(lambda it: _embed_pick_batches(it, embedder, top_n, diversity, cache_limit),
                             PICK_SCHEMA)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hawkerlens.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -60,14 +62,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     Rows are range-partitioned and sorted, each row gets its position inside
     its partition, and a table of per-partition row counts (one row per
     partition, so its size is bounded by the partition count) supplies the
-    offsets. ``order`` must be a total order for the numbering to be stable.
+    offsets. The positioned rows are stored first: rows and counts must come
+    from the same partitioning, and each range partitioning draws its own
+    bounds. ``order`` must be a total order for the numbering to be stable.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__id", F.monotonically_increasing_id())
               .withColumn("__part", F.shiftright("__id", _LOCAL_BITS))
-              .withColumn("__local", F.col("__id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("__local", F.col("__id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .checkpoint())
     offsets = (tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
                .withColumn("__offset", F.coalesce(
                    F.sum("__n").over(Window.orderBy("__part")
@@ -78,6 +84,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
             .drop("__id", "__part", "__local", "__offset"))
 
 
+def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join on one column in which NULL keys match each other."""
+    other = right.withColumnRenamed(key, "__key")
+    return left.join(other, F.col(key).eqNullSafe(F.col("__key")), how).drop("__key")
+
+
 def union_all_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Union-all aligned by column name; a column missing on one side is NULL."""
     out = frames[0]

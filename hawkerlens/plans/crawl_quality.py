@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hawkerlens.functions.json_values import as_array, as_object, is_json_integer, is_json_number
 from hawkerlens.functions.times import parse_iso_millis_z
 from hawkerlens.plans.reviews import occurrences, place_rows
-from hawkerlens.sources import crawl
+from hawkerlens.sources import crawl, store
 from hawkerlens.sources.landing import table_path
 
 REVIEW_FIELD_PREFIX = "reviews[]."
@@ -79,7 +79,7 @@ def _violates(rule: str, type_name, value, token=None) -> F.Column:
         if token is not None:
             # A number token with a fraction or exponent is not a JSON integer.
             integer = integer & ~F.coalesce(token.rlike("[.eE]"), F.lit(False))
-        ok = integer | ((type_name == "STRING") & F.try_variant_get(value, "$", "string").rlike("^[0-9]+$"))
+        ok = integer | ((type_name == "STRING") & F.try_variant_get(value, "$", "string").rlike(r"^[0-9]+\z"))
     elif rule == "number":
         ok = is_json_number(type_name)
     elif rule == "boolean":
@@ -140,7 +140,7 @@ def type_violations_of_lines(lines: DataFrame) -> DataFrame:
     which keeps a number's written form. Lines whose elements are not all
     objects give no token text and are checked on the value alone.
     """
-    parsed = crawl.parse_lines(lines)
+    parsed = store.stage(crawl.parse_lines(lines), "parsed-lines")
     bad_files = parsed.filter(~F.col("line_ok")).select("file_name").distinct()
     good = parsed.join(bad_files, "file_name", "left_anti")
     elements = F.coalesce(as_array("value"), F.array(F.col("value")))

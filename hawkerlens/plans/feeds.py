@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hawkerlens.functions.text import joined_text, search_match
 from hawkerlens.functions.times import format_in_zone, local_date
 from hawkerlens.operators.relational import best_per_key, global_rank, top_n_per_group
+from hawkerlens.sources import store
 from hawkerlens.sources.landing import read_landed
 
 # Report parameters of the monitoring job.
@@ -299,11 +300,15 @@ def trend_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_series(read_landed(spark, data_dir, "trend_points"))
 
 
-def trend_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = latest_fetch_time(spark, data_dir, ["trend_points"])
     return trend_report(read_landed(spark, data_dir, "trend_points"), as_of)
 
 
+def trend_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.publish(_trend_report(spark, data_dir), "trend_report")
+
+
 def trend_weekly_average_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_weekly_average(trend_series_query(spark, data_dir))
 
@@ -317,7 +322,7 @@ def news_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_news(merge_news(*_news(spark, data_dir)))
+    return store.publish(ranked_news(merge_news(*_news(spark, data_dir))), "news_report")
 
 
 def news_daily_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +342,7 @@ def news_story_lifetime_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_trend_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news_trend_daily(trend_report_query(spark, data_dir), news_daily_counts_query(spark, data_dir))
+    return news_trend_daily(_trend_report(spark, data_dir), news_daily_counts_query(spark, data_dir))
 
 
 def video_items_flat_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +350,8 @@ def video_items_flat_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return video_report(video_items_flat_query(spark, data_dir), read_landed(spark, data_dir, "watch_channels"))
+    report = video_report(video_items_flat_query(spark, data_dir), read_landed(spark, data_dir, "watch_channels"))
+    return store.publish(report, "video_report")
 
 
 def video_channel_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

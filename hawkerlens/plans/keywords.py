@@ -18,8 +18,9 @@ from hawkerlens.functions.text import token_set, words
 from hawkerlens.operators.keyword_pick import (DEFAULT_DIVERSITY, DEFAULT_TOP_N, pick_keywords,
                                                pick_keywords_with_embedder)
 from hawkerlens.operators.models import HashingEmbedder, OnnxSentenceEmbedder, embed_column
-from hawkerlens.operators.relational import top_n_per_group
+from hawkerlens.operators.relational import join_on_key, top_n_per_group
 from hawkerlens.plans.reviews import tables_at
+from hawkerlens.sources import store
 from hawkerlens.sources.landing import read_landed
 
 # Session settings that select a real sentence-embedding model.
@@ -91,7 +92,7 @@ def lemmatize(picks: DataFrame, lemmas: DataFrame) -> DataFrame:
 
 def with_empty_rows(keywords: DataFrame, texts: DataFrame) -> DataFrame:
     """Add one NULL keyword row for every review that has no keyword."""
-    missing = (texts.select("reviewId").join(keywords.select("reviewId"), "reviewId", "left_anti")
+    missing = (join_on_key(texts.select("reviewId"), keywords.select("reviewId"), "reviewId", "left_anti")
                .select("reviewId", F.lit(None).cast("string").alias("keyword")))
     return keywords.unionByName(missing)
 
@@ -172,8 +173,8 @@ def review_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords by sentence-embedding similarity; the stop list and lemmas
     come from the vocabulary table, the embedder from the session settings."""
     vocab = read_landed(spark, data_dir, "vocab")
-    return embedder_keywords(_texts(spark, data_dir), embedder_from_session(spark),
-                             vocab_stop_terms(vocab), vocab)
+    return store.publish(embedder_keywords(_texts(spark, data_dir), embedder_from_session(spark),
+                                           vocab_stop_terms(vocab), vocab), "review_keywords")
 
 
 def review_token_sets_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +194,7 @@ def place_top_keywords(review_keywords: DataFrame, review_table: DataFrame, k: i
     """Per place, the ``k`` keywords found in the most of its reviews
     (ties by keyword); the per-group limit is applied before the shuffle."""
     counts = _keyword_places(review_keywords, review_table).groupBy("placeId", "keyword").agg(
-        F.count_distinct("reviewId").alias("reviews"))
+        F.count(F.lit(1)).alias("reviews"))
     top = top_n_per_group(counts, ["placeId"], [F.col("reviews").desc(), F.col("keyword").asc()], k)
     return top.select("placeId", F.col("rank").cast("int").alias("rank"), "keyword", "reviews")
 
@@ -201,12 +202,12 @@ def place_top_keywords(review_keywords: DataFrame, review_table: DataFrame, k: i
 def keyword_place_index(review_keywords: DataFrame, review_table: DataFrame) -> DataFrame:
     """Inverted index keyword -> place: distinct reviews and the latest review time."""
     return _keyword_places(review_keywords, review_table).groupBy("keyword", "placeId").agg(
-        F.count_distinct("reviewId").alias("reviews"), F.max("publishedDate").alias("last_seen"))
+        F.count(F.lit(1)).alias("reviews"), F.max("publishedDate").alias("last_seen"))
 
 
 def _keyword_places(review_keywords: DataFrame, review_table: DataFrame) -> DataFrame:
     places = review_table.filter(F.col("placeId").isNotNull()).select("reviewId", "placeId", "publishedDate")
-    return review_keywords.filter(F.col("keyword").isNotNull()).join(places, "reviewId")
+    return join_on_key(review_keywords.filter(F.col("keyword").isNotNull()), places, "reviewId")
 
 
 def place_top_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,7 @@ from hawkerlens.functions.json_values import as_array, as_boolean, as_double, as
 from hawkerlens.functions.text import contains_all_terms, contains_phrase, strip_translation
 from hawkerlens.functions.times import label_zone, parse_iso_millis_z
 from hawkerlens.operators.relational import best_per_key
-from hawkerlens.session import shared_dir
-from hawkerlens.sources import crawl
+from hawkerlens.sources import crawl, store
 from hawkerlens.sources.landing import table_path
 
 # The dish places are flagged for by default: both words in a title, or the phrase
@@ -164,26 +163,18 @@ def with_text(processed: DataFrame) -> DataFrame:
 class ReviewTables:
     """The review tables over one landed crawl, built lazily and shared.
 
-    With ``materialize`` the parsed lines and the deduplicated review table
-    are cut from their lineage with ``checkpoint()`` (in the session's
-    shared checkpoint folder) the first time they are used, so a plan that
-    needs several tables parses the crawl once and deduplicates it once
-    instead of once per branch.
+    The parsed lines are staged as Parquet in the shared folder the first time
+    they are used, so the crawl is parsed once. With ``materialize`` the
+    deduplicated review table is staged too, for plans that use it twice.
     """
 
     def __init__(self, lines: DataFrame, materialize: bool = False):
         self.lines = lines
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-
     @cached_property
     def records(self) -> DataFrame:
-        return crawl.records_from_parsed(self._keep(crawl.parse_lines(self.lines).drop("body")))
+        return crawl.raw_records(self.lines)
 
     @cached_property
     def occurrences(self) -> DataFrame:
@@ -195,7 +186,8 @@ class ReviewTables:
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return self._keep(reviews(self.occurrences))
+        table = reviews(self.occurrences)
+        return store.stage(table, "reviews") if self.materialize else table
 
     @property
     def reviewers(self) -> DataFrame:
@@ -222,7 +214,20 @@ def tables_at(spark: SparkSession, data_dir: str, materialize: bool = False) ->
 # Entry points over a data folder ------------------------------------------------
 
 def crawl_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.ingest(crawl.read_crawl_lines(spark, table_path(data_dir, "crawl_lines")))
+    return _publish_records(crawl.read_crawl_lines(spark, table_path(data_dir, "crawl_lines")), "")
+
+
+def crawl_documents_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of files that hold one JSON document each, indented or not."""
+    lines = crawl.read_crawl_documents(spark, table_path(data_dir, "crawl_documents"))
+    return _publish_records(lines, "document_").drop("line_no")
+
+
+def _publish_records(lines: DataFrame, prefix: str) -> DataFrame:
+    """Write the list of rejected files, then the raw record table; returns the latter."""
+    parsed = crawl.staged_lines(lines)
+    store.publish(crawl.rejected_from_parsed(parsed), f"{prefix}rejected_files")
+    return store.publish(crawl.ingest_from_parsed(parsed), f"{prefix}raw_records")
 
 
 def crawl_rejected_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,15 +239,15 @@ def crawl_file_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_at(spark, data_dir).places
+    return store.publish(tables_at(spark, data_dir).places, "place_unflagged")
 
 
 def reviewer_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_at(spark, data_dir).reviewers
+    return store.publish(tables_at(spark, data_dir).reviewers, "reviewer")
 
 
 def review_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_at(spark, data_dir).reviews
+    return store.publish(tables_at(spark, data_dir).reviews, "review")
 
 
 def review_occurrences_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +257,7 @@ def review_occurrences_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_matched_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_at(spark, data_dir, materialize=True).matched
+    return store.publish(tables_at(spark, data_dir, materialize=True).matched, "place")
 
 
 def place_dish_match_query(spark: SparkSession, data_dir: str,
@@ -263,7 +268,7 @@ def place_dish_match_query(spark: SparkSession, data_dir: str,
 
 
 def review_processed_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_at(spark, data_dir).processed
+    return store.publish(tables_at(spark, data_dir).processed, "review_processed")
 
 
 def reviews_with_text_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hawkerlens.operators.models import OnnxZeroShotScorer, score_column
+from hawkerlens.operators.relational import join_on_key
 from hawkerlens.plans.keywords import candidates, vocab_stop_terms
 from hawkerlens.plans.reviews import tables_at
+from hawkerlens.sources import store
 from hawkerlens.sources.landing import read_landed
 
 # The four review topics, in their tie-break order.
@@ -78,7 +80,7 @@ def seed_logits(texts: DataFrame, stop_terms: DataFrame, seeds: DataFrame,
             .groupBy("reviewId").agg(F.collect_list("label").alias("hit_labels")))
     hit_list = F.coalesce("hit_labels", F.array().cast("array<string>"))
     counts = F.array(*[F.size(F.filter(hit_list, _equals(lab))).cast("double") for lab in labels])
-    return base.select("reviewId").join(hits, "reviewId", "left").select("reviewId", counts.alias("logits"))
+    return join_on_key(base.select("reviewId"), hits, "reviewId", "left").select("reviewId", counts.alias("logits"))
 
 
 def seeded_topics(texts: DataFrame, stop_terms: DataFrame, seeds: DataFrame,
@@ -121,7 +123,7 @@ def review_topics_seeded_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_topics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-shot topics when a model is configured in the session, else the
     seed-word scorer over the landed seed table."""
-    return _topics(spark, data_dir, tables_at(spark, data_dir, materialize=True).with_text)
+    return store.publish(_topics(spark, data_dir, tables_at(spark, data_dir, materialize=True).with_text), "review_topics")
 
 
 def place_topic_share(topic_rows: DataFrame, review_table: DataFrame) -> DataFrame:
@@ -129,9 +131,9 @@ def place_topic_share(topic_rows: DataFrame, review_table: DataFrame) -> DataFra
     rank-1 label it is. Every scored review has one row per label, so the
     four shares of a place sum to 1 with no cross join."""
     places = review_table.filter(F.col("placeId").isNotNull()).select("reviewId", "placeId")
-    rows = topic_rows.join(places, "reviewId")
+    rows = join_on_key(topic_rows, places, "reviewId")
     stats = rows.groupBy("placeId", F.col("labels").alias("label")).agg(
-        F.count_distinct("reviewId").alias("reviews"),
+        F.count(F.lit(1)).alias("reviews"),
         F.count(F.when(F.col("rank") == 1, 1)).alias("__first"))
     return stats.select("placeId", "label", "reviews", (F.col("__first") / F.col("reviews")).alias("share"))
 
@@ -154,9 +156,9 @@ def topic_share_by_country_month(topic_rows: DataFrame, review_table: DataFrame,
     dated = (review_table.filter(F.col("publishedDate").isNotNull())
              .select("reviewId", "placeId", F.trunc(F.to_date("publishedDate"), "month").alias("month"))
              .join(countries, "placeId", "left"))
-    rows = topic_rows.join(dated, "reviewId")
+    rows = join_on_key(topic_rows, dated, "reviewId")
     stats = rows.groupBy("countryCode", "month", F.col("labels").alias("label")).agg(
-        F.count_distinct("reviewId").alias("reviews"),
+        F.count(F.lit(1)).alias("reviews"),
         F.count(F.when(F.col("rank") == 1, 1)).alias("__first"))
     return stats.select("countryCode", "month", "label", "reviews",
                         (F.col("__first") / F.col("reviews")).alias("share"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hawkerlens.functions.json_values import as_array, as_text, json_type
+from hawkerlens.sources import store
 
 # Marker placed after each line as a second array element (a JSON string).
 _END_MARK = "\u0000end-of-line"
@@ -38,7 +39,11 @@ def _wrapped_ok(wrapped: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_ok`` (strict single-JSON-value check) and ``value`` (variant)."""
+    """Add ``line_ok`` (strict single-JSON-value check) and ``value`` (variant).
+
+    An object that repeats a key is valid JSON; its last value counts.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (lines.withColumn("__wrapped", _wrap(F.col("body")))
             .withColumn("line_ok", _wrapped_ok(F.col("__wrapped")))
             .withColumn("value", F.when(F.col("line_ok"), F.try_variant_get("__wrapped", "$[0]", "variant")))
@@ -81,7 +86,7 @@ def records_from_parsed(parsed: DataFrame) -> DataFrame:
 
 def raw_records(lines: DataFrame) -> DataFrame:
     """All records of accepted files, with ``landed_at`` kept for tie-breaks."""
-    return records_from_parsed(parse_lines(lines))
+    return records_from_parsed(staged_lines(lines))
 
 
 def with_record_summary(records: DataFrame) -> DataFrame:
@@ -137,25 +142,28 @@ def file_stats(lines: DataFrame) -> DataFrame:
         "landed_at")
 
 
-def read_crawl_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_crawl_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Landed crawl lines stored as a Parquet table.
 
-    Parsing is the CPU-heavy step, so a scan that yields at most half as
-    many splits as the session can run at once (a small table in a few
-    large row groups) is spread round-robin first. A scan that is already
-    wide, as at scale, is left as it is and adds no shuffle.
+    Parsing is the CPU-heavy step; ``partitions`` spreads a table that lies in
+    a few large row groups over that many tasks first.
     """
     lines = spark.read.parquet(path).select(*LINE_COLUMNS)
-    return spread_narrow_scan(lines)
+    return lines.repartition(partitions) if partitions else lines
+
 
+def read_crawl_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Landed files of one JSON document each, as lines: the whole text is line 1."""
+    return spark.read.parquet(path).select("file_name", F.lit(1).alias("line_no"), "landed_at", "body")
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism when the scan
-    would leave at least half of the task slots idle during the parse."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df
+
+def staged_lines(lines: DataFrame) -> DataFrame:
+    """Parsed lines without their raw text, written once as Parquet and read back.
+
+    The list of bad files and the records both come from this table, so the
+    crawl is scanned and parsed once, and each reader takes the columns it needs.
+    """
+    return store.stage(parse_lines(lines).drop("body"), "parsed-lines")
 
 
 def read_jsonl_files(spark: SparkSession, path_glob: str) -> DataFrame:
@@ -211,12 +219,13 @@ def rejected_of_files(files: DataFrame) -> DataFrame:
 def read_crawl_files(spark: SparkSession, path_glob: str) -> DataFrame:
     """Crawler JSON-lines files read whole: one row per file, one file per task.
 
-    ``landed_at`` is the file's modification time. Whole-file reads suit
+    ``file_name`` is the full path, so that files of the same name in different
+    folders stay apart, and ``landed_at`` the file's modification time. Whole-file reads suit
     crawler output (many files of up to a few hundred lines); a single huge
     file is better landed as a line table.
     """
     return (spark.read.text(path_glob, wholetext=True)
-            .select(F.col("_metadata.file_name").alias("file_name"),
+            .select(F.col("_metadata.file_path").alias("file_name"),
                     F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value")))
 
 

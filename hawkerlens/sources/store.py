@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from hawkerlens.session import run_scoped_dir, shared_dir, warehouse_dir
+
 _VERSION_PREFIX = "v"
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -69,6 +71,20 @@ def read_table(spark: SparkSession, root: str, schema: StructType | str | None =
     return spark.read.parquet(path)
 
 
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Replace the job table ``name`` in the session's warehouse and return its stored rows."""
+    root = f"{warehouse_dir(df.sparkSession)}/{name}"
+    replace_table(df, root)
+    return read_table(df.sparkSession, root)
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write rows that one run reads several times to the shared folder, and read them back."""
+    path = run_scoped_dir(shared_dir(df.sparkSession), label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one micro-batch's rows as ``batch=<id>`` under ``root``.
 
@@ -96,7 +112,8 @@ def write_report(df: DataFrame, root: str) -> str:
     An empty frame gives a report with the header only.
     """
     path = new_version_path(root)
-    df.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
+    df.write.mode("errorifexists").option("header", True).option("emptyValue", "").options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 

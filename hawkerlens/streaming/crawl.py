@@ -41,7 +41,7 @@ def read_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing_dir).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"), "value")
 
 

@@ -137,7 +137,8 @@ def test_whole_file_ingest_equals_line_ingest(spark, tmp_path):
     by_files = crawl.ingest_files(files).drop("src")
     by_lines = crawl.ingest(crawl.lines_of_files(files)).drop("src")
     assert by_files.count() == 7 and by_files.exceptAll(by_lines).count() == 0
-    rejected = sorted(tuple(r) for r in crawl.rejected_of_files(files).drop("landed_at").collect())
+    rejected = sorted((r.file_name.rsplit("/", 1)[1], r.lines, r.bad_lines, r.first_bad_line)
+                      for r in crawl.rejected_of_files(files).collect())
     assert rejected == [("c.jsonl", 2, 1, 2), ("d.jsonl", 3, 1, 2)]
     plan = crawl.ingest_files(files)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan

@@ -90,7 +90,7 @@ def test_crawl_stream_survives_restart_and_late_files(spark, scratch):
     got = crawl_stream.read_raw(spark, f"{scratch}/raw").drop("src")
     expected = crawl.ingest(lines).drop("src")
     assert got.count() == expected.count() == 7 and got.exceptAll(expected).count() == 0
-    assert [r.file_name for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["c.jsonl"]
+    assert [_name_in(landing, r) for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["c.jsonl"]
 
 
 @pytest.mark.parametrize("compact_every", [0, 1, 2])
@@ -164,6 +164,12 @@ def test_failed_refresh_keeps_old_stamp(spark, scratch):
     assert [r.stamp for r in store.read_report(spark, f"{root}/refresh_stamp", "stamp string").collect()] == ["old"]
 
 
+def _name_in(folder, row):
+    """A row's file name below ``folder``; rows carry the full path."""
+    assert row.file_name.startswith(f"file:{folder}/")
+    return row.file_name.removeprefix(f"file:{folder}/")
+
+
 def test_jsonl_landing_stream(spark, scratch, tmp_path):
     # Crawler files as they land: one accepted, one cut off mid-record (made up for the test).
     landing = tmp_path / "landing"
@@ -174,12 +180,12 @@ def test_jsonl_landing_stream(spark, scratch, tmp_path):
     query = crawl_stream.start_ingest(crawl_stream.read_jsonl_stream(spark, str(landing), 1),
                                       f"{scratch}/raw", f"{scratch}/rej", f"{scratch}/cp")
     query.awaitTermination()
-    got = sorted((r.file_name, r.line_no, r.elem_pos, r.place_id, r.review_count)
+    got = sorted((_name_in(landing, r), r.line_no, r.elem_pos, r.place_id, r.review_count)
                  for r in crawl_stream.read_raw(spark, f"{scratch}/raw").collect())
     assert got == [("crawl_a.jsonl", 1, 0, "p1", 1), ("crawl_a.jsonl", 2, 0, "p2", None),
                    ("crawl_a.jsonl", 2, 1, "p3", None)]
     rejected = crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()
-    assert [(r.file_name, r.lines, r.first_bad_line) for r in rejected] == [("crawl_b.jsonl", 2, 2)]
+    assert [(_name_in(landing, r), r.lines, r.first_bad_line) for r in rejected] == [("crawl_b.jsonl", 2, 2)]
 
 
 def test_whole_file_stream(spark, scratch, tmp_path):
@@ -190,6 +196,6 @@ def test_whole_file_stream(spark, scratch, tmp_path):
     (landing / "crawl_b.jsonl").write_text('{"placeId": "p9"}\n{"placeId": ')
     crawl_stream.start_file_ingest(crawl_stream.read_file_stream(spark, str(landing), 1), f"{scratch}/raw",
                                    f"{scratch}/rej", f"{scratch}/cp").awaitTermination()
-    got = sorted((r.file_name, r.line_no, r.elem_pos, r.place_id) for r in crawl_stream.read_raw(spark, f"{scratch}/raw").collect())
+    got = sorted((_name_in(landing, r), r.line_no, r.elem_pos, r.place_id) for r in crawl_stream.read_raw(spark, f"{scratch}/raw").collect())
     assert got == [("crawl_a.jsonl", 1, 0, "p1"), ("crawl_a.jsonl", 2, 0, "p2"), ("crawl_a.jsonl", 2, 1, "p3")]
-    assert [r.file_name for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["crawl_b.jsonl"]
+    assert [_name_in(landing, r) for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["crawl_b.jsonl"]

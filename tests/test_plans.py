@@ -3,6 +3,7 @@
 import pytest
 
 from hawkerlens.plans import crawl_quality, feeds, keywords, review_stats, reviews, topics
+from hawkerlens.sources import store
 
 QUERIES = [reviews.crawl_ingest_query, reviews.crawl_rejected_files_query, reviews.crawl_file_stats_query,
            reviews.place_table_query, reviews.reviewer_table_query, reviews.review_table_query,
@@ -26,6 +27,12 @@ PYTHON_STAGES = {"keyword_mmr_query", "review_keywords_vocab_query", "review_key
 SINGLE_PARTITION = {"matched_place_ranking_query", "news_merge_query", "keyword_heavy_hitters_query"}
 
 
+@pytest.fixture(autouse=True)
+def plans_of_what_is_written(monkeypatch):
+    """Look at the plan that computes a stored table, not at the scan of its rows."""
+    monkeypatch.setattr(store, "publish", lambda df, name: df)
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -52,3 +59,9 @@ def test_feed_filters_reach_the_scan(spark, small_dir):
 def test_crawl_scan_reads_only_line_columns(spark, small_dir):
     plan = _plan(reviews.crawl_rejected_files_query(spark, small_dir))
     assert "ReadSchema: struct<file_name:string,line_no:int,landed_at:timestamp,body:string>" in plan
+
+
+@pytest.mark.parametrize("query", [reviews.place_table_query, crawl_quality.crawl_field_profile_query, reviews.crawl_ingest_query])
+def test_crawl_is_parsed_once(spark, small_dir, query):
+    plan = _plan(query(spark, small_dir))
+    assert "crawl_lines" not in plan and "parsed-lines" in plan
