@@ -114,7 +114,7 @@ def train(docs: DataFrame, ratings: DataFrame, grade: Column, n_grades: int, max
         return pd.DataFrame([hashed_features(t) for t in texts], columns=["index", "value"])
 
     sample = labelled_sample(docs, ratings, grade, tuple(range(n_grades)), max_rows)
-    rows = sample.select("label", "weight", hashed("text").alias("x")).select("label", "weight", "x.*").toPandas()
+    rows = sample.select("label", "weight", hashed("text").alias("x")).select("label", "weight", "x.*").toArrow().to_pandas()
     return fit(list(zip(rows["index"], rows["value"])), rows["label"].to_numpy(np.int64),
                rows["weight"].to_numpy(float), n_grades)
 

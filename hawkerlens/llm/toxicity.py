@@ -129,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_words:
               .orderBy(F.desc("chi2"), "word").limit(max_words).select("word").toPandas()["word"])
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*listed, *(t for row in IDENTITY_TERMS for t in row)]))}
     known = docs.sparkSession.createDataFrame(list(vocabulary.items()), "word string, col int")
-    found = words.join(F.broadcast(known), "word").select("row", "col").toPandas()
+    found = words.join(F.broadcast(known), "word").select("row", "col").toArrow().to_pandas()
     order = pd.Series(range(n), index=facts["row"])
     return fit_weights(order.loc[found["row"]].to_numpy(np.int64), found["col"].to_numpy(np.int64), label,
                        facts["weight"].to_numpy(float), vocabulary, counterfactual=counterfactual)
