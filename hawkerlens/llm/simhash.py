@@ -28,6 +28,7 @@ from hawkerlens.session import shared_dir
 _LOWER = bytes.maketrans(bytes(range(ord("A"), ord("Z") + 1)), bytes(range(ord("a"), ord("z") + 1)))
 _SEED = 42
 _CHUNK = 1 << 16
+_HOT_SHARE = 1000
 _BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
 
 
@@ -107,16 +108,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     One row per input row. Documents with equal fingerprints are linked, those
     without words among them. Rows with a NULL id are linked like others but
     never name a component; a component of such rows alone has a NULL id.
-    Only ids and fingerprints are shuffled, never texts.
+    Only ids and fingerprints are shuffled, never texts. Fingerprints that
+    more than one in ``_HOT_SHARE`` rows carry, so fewer than that many, are
+    broadcast: their rows stay where they are.
     """
     shared_dir(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint("text", shingle).alias("fp")).checkpoint()
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_rows"))
     linked = connected_components(fingerprint_links(classes.select("fp"), max_distance)).withColumnRenamed("node", "fp")
     roots = (linked.join(classes, "fp").groupBy("component").agg(F.min("first_id").alias("linked_id"))
              .join(linked, "component").select("fp", "linked_id"))
-    named = classes.join(roots, "fp", "left").select("fp", F.coalesce("linked_id", "first_id").alias("component_id"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    named = (classes.join(roots, "fp", "left")
+             .select("fp", F.coalesce("linked_id", "first_id").alias("component_id"), "n_rows").checkpoint())
+    hot = F.broadcast(named.filter(F.col("n_rows") > prints.count() / _HOT_SHARE))
+    return (prints.join(hot, "fp").unionByName(prints.join(hot, "fp", "left_anti").join(named, "fp"))
+            .select("doc_id", "fp", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
