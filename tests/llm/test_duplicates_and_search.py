@@ -68,6 +68,28 @@ def test_chain_is_one_component(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def test_dense_groups_keep_their_components_when_thinned(spark):
+    rng = random.Random(8)
+    linked = {(a, b) for group in range(5) for _ in range(300)
+              for a, b in [sorted(rng.sample(range(group * 50, group * 50 + 40), 2))]}
+    links = spark.createDataFrame(sorted(linked), "a long, b long")
+    left = [tuple(r) for r in components.thinned(links).collect()]
+    nodes = {n for pair in linked for n in pair}
+    assert len(left) < 1.5 * len(nodes) < len(linked) / 2
+    assert plain_components(nodes, left) == plain_components(nodes, linked)
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert found == plain_components(nodes, linked)
+
+
+@pytest.mark.parametrize("hot_share", [2, 1000])
+def test_frequent_fingerprints_join_like_others(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(simhash, "_HOT_SHARE", hot_share)
+    texts = ["the same text in most rows"] * 8 + ["another text found two times"] * 2 + ["and one text found once"]
+    docs = spark.createDataFrame([(i, t, "en", 1) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == {
+        **{i: 0 for i in range(8)}, 8: 8, 9: 8, 10: 10}
+
+
 def test_near_duplicates_with_odd_rows(spark):
     words = [f"word{i}" for i in range(400)]
     near = " ".join(words[:399] + ["changed"])
