@@ -70,15 +70,17 @@ def places(records: DataFrame, strict: bool = False) -> DataFrame:
 def occurrences(records: DataFrame, strict: bool = False) -> DataFrame:
     """Every review element of every record, one row per occurrence.
 
-    Columns: record position, review_pos, placeId and the typed review fields.
+    Columns: record position, review_pos, the record's placeId and countryCode,
+    and the typed review fields.
     A record whose reviews is missing, null, empty or not an array adds none.
     Counts that do not convert become NULL, or fail the job with ``strict``.
     """
     flat = records.select(*RECORD_POSITION, as_text("src", "$.placeId").alias("placeId"),
+                          as_text("src", "$.countryCode").alias("countryCode"),
                           F.posexplode(as_array("src", "$.reviews")).alias("review_pos", "r"))
     r = F.col("r")
     return flat.select(
-        *RECORD_POSITION, F.col("review_pos").cast("int").alias("review_pos"), "placeId",
+        *RECORD_POSITION, F.col("review_pos").cast("int").alias("review_pos"), "placeId", "countryCode",
         as_text(r, "$.reviewId").alias("reviewId"),
         as_text(r, "$.reviewerId").alias("reviewerId"),
         as_text(r, "$.text").alias("text"),

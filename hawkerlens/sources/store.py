@@ -21,6 +21,8 @@ from hawkerlens.session import run_scoped_dir, shared_dir, warehouse_dir
 
 _VERSION_PREFIX = "v"
 _COMMIT_MARKER = "_SUCCESS"
+# Quotes inside cells are doubled, as spreadsheets do; a backslash is plain text.
+_REPORT_FORMAT = {"header": True, "escape": '"'}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -112,8 +114,8 @@ def write_report(df: DataFrame, root: str) -> str:
     An empty frame gives a report with the header only.
     """
     path = new_version_path(root)
-    df.write.mode("errorifexists").option("header", True).option("emptyValue", "").options(
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    df.write.mode("errorifexists").options(**_REPORT_FORMAT).options(
+        emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 
@@ -127,7 +129,7 @@ def read_report(spark: SparkSession, root: str, schema: StructType | str,
     path = latest_version(spark, root)
     if path is None:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+    df = spark.read.schema(schema).options(**_REPORT_FORMAT).option("multiLine", True).csv(path)
     if blank_as_empty:
         df = df.select(*[F.coalesce(F.col(f"`{f.name}`"), F.lit("")).alias(f.name)
                          if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
