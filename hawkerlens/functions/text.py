@@ -114,7 +114,11 @@ def words(text: Column | str, min_length: int = 1) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_CHAR + quant), 0)
 
 
+def review_words(text: Column | str) -> Column:
+    """Lower-cased words in text order, after removing apostrophes."""
+    return words(F.translate(_col(text), APOSTROPHES, ""))
+
+
 def token_set(text: Column | str) -> Column:
     """Sorted distinct lower-cased words after removing apostrophes."""
-    no_apos = F.translate(_col(text), APOSTROPHES, "")
-    return F.array_sort(F.array_distinct(words(no_apos)))
+    return F.array_sort(F.array_distinct(review_words(text)))
