@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from hawkerlens.llm import components, hamming_search, simhash
+from hawkerlens.llm import hamming_search, simhash
+from hawkerlens.operators import components
 
 DOCS = "doc_id long, text string, lang string, fp int"
 
