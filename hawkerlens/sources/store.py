@@ -98,13 +98,13 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """All appended micro-batches of a table (empty when there are none)."""
+def read_batches(spark: SparkSession, root: str, schema: StructType | str, after: int = -1) -> DataFrame:
+    """The appended micro-batches of a table with ids above ``after`` (empty when there are none)."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*") \
-        .drop("batch")
+        .filter(F.col("batch") > after).drop("batch")
 
 
 def write_report(df: DataFrame, root: str) -> str:

@@ -16,14 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hawkerlens.operators.relational import best_per_key
 from hawkerlens.plans import reviews
 from hawkerlens.sources import crawl, store
+from hawkerlens.streaming.change_log import COMPACT_EVERY, ChangeLog
 
 LINES_SCHEMA = "file_name string, line_no int, landed_at timestamp, body string"
 RAW_SCHEMA = ("file_name string, line_no int, elem_pos int, place_id string, review_count int, "
               "src variant")
 RANKED_SCHEMA = ("reviewId string, placeId string, publishedDate timestamp_ntz, stars bigint, text string, "
                  "likesCount bigint, reviewerId string, winner_rank struct<n_missing: boolean, n: bigint, "
-                 "landed_at: timestamp, file_name: string, line_no: int, elem_pos: int, review_pos: int>, "
-                 "batch_id bigint")
+                 "landed_at: timestamp, file_name: string, line_no: int, elem_pos: int, review_pos: int>")
 REJECTED_SCHEMA = "file_name string, lines bigint, bad_lines bigint, first_bad_line int, landed_at timestamp"
 
 
@@ -95,58 +95,28 @@ def read_rejected(spark: SparkSession, rejected_root: str) -> DataFrame:
     return store.read_batches(spark, rejected_root, REJECTED_SCHEMA)
 
 
-COMPACT_EVERY = 20
-
-
 def _ranked_batch(batch: DataFrame) -> DataFrame:
     return reviews.ranked_reviews(reviews.occurrences(crawl.raw_records(batch)))
 
 
-def _snapshot_cover(path: str) -> int:
-    """Highest micro-batch id a snapshot version includes (from its folder name)."""
-    return int(path.rstrip("/").rsplit("-upto", 1)[1])
-
-
-def _merged_view(spark: SparkSession, table_root: str) -> DataFrame:
-    """Best row per review over the newest snapshot and the later changes."""
-    snapshot = store.latest_version(spark, f"{table_root}/snapshot")
-    changes = store.read_batches(spark, f"{table_root}/changes", RANKED_SCHEMA)
-    if snapshot is not None:
-        changes = changes.filter(F.col("batch_id") > _snapshot_cover(snapshot))
-        parts = spark.read.parquet(snapshot).unionByName(changes.drop("batch_id"))
-    else:
-        parts = changes.drop("batch_id")
-    return best_per_key(parts, ["reviewId"], [F.col("winner_rank")])
-
-
-def compact_review_table(spark: SparkSession, table_root: str, upto: int) -> str:
-    """Write a snapshot of the merged table covering micro-batches up to ``upto``."""
-    merged = _merged_view(spark, table_root)
-    path = f"{store.new_version_path(f'{table_root}/snapshot')}-upto{int(upto)}"
-    merged.write.mode("errorifexists").parquet(path)
-    return path
+def review_log(table_root: str) -> ChangeLog:
+    """The stored review table: the highest-ranked row of each review."""
+    return ChangeLog(table_root, RANKED_SCHEMA, lambda rows: best_per_key(rows, ["reviewId"], [F.col("winner_rank")]))
 
 
 def start_review_table(lines: DataFrame, table_root: str, checkpoint: str,
                        available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Maintain the deduplicated review table from a stream of landed lines.
 
-    Each micro-batch appends its ranked reviews (one row per review in the
-    batch, with the ranking key) to a change log under its batch id, so the
-    work per batch grows with the batch, not the table, and a replayed
-    batch overwrites only its own folder. The table is the best row per
-    review over the newest snapshot plus later changes; because the merge
-    keeps the highest-ranked row, a late occurrence replaces a stored row
-    only when it ranks higher, and arrival order does not matter. Every
-    ``compact_every`` batches a new snapshot is written.
+    Each micro-batch appends its ranked reviews, one row per review in the
+    batch with its ranking key. The highest-ranked row wins, so a late
+    occurrence replaces a stored row only when it ranks higher, and arrival
+    order does not matter.
     """
+    log = review_log(table_root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ranked = _ranked_batch(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        store.append_batch(ranked, f"{table_root}/changes", batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_review_table(spark, table_root, batch_id)
+        log.append(_ranked_batch(batch), batch_id, compact_every)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -155,4 +125,4 @@ def start_review_table(lines: DataFrame, table_root: str, checkpoint: str,
 
 def read_review_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The maintained review table (one row per reviewId)."""
-    return _merged_view(spark, table_root).select(*reviews.REVIEW_COLUMNS)
+    return review_log(table_root).read(spark).select(*reviews.REVIEW_COLUMNS)

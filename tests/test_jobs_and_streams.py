@@ -90,7 +90,7 @@ def test_crawl_stream_survives_restart_and_late_files(spark, scratch):
     got = crawl_stream.read_raw(spark, f"{scratch}/raw").drop("src")
     expected = crawl.ingest(lines).drop("src")
     assert got.count() == expected.count() == 7 and got.exceptAll(expected).count() == 0
-    assert [_name_in(landing, r) for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["c.jsonl"]
+    assert [r.file_name for r in crawl_stream.read_rejected(spark, f"{scratch}/rej").collect()] == ["c.jsonl"]
 
 
 @pytest.mark.parametrize("compact_every", [0, 1, 2])
@@ -112,24 +112,27 @@ def test_review_change_log_replay_changes_nothing(spark, scratch):
     lines = crawl_lines(spark)
     root = f"{scratch}/rv"
     ranked = crawl_stream._ranked_batch(lines.filter(F.col("file_name") == "a.jsonl"))
+    log = crawl_stream.review_log(root)
     for batch_id in (0, 0):
-        store.append_batch(ranked.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{root}/changes", batch_id)
-    crawl_stream.compact_review_table(spark, root, 0)
+        log.append(ranked, batch_id)
+    log.write_snapshot(log.read(spark), 0)
     again = crawl_stream._ranked_batch(lines.filter(F.col("file_name") == "b.jsonl"))
-    store.append_batch(again.withColumn("batch_id", F.lit(1).cast("bigint")), f"{root}/changes", 1)
+    log.append(again, 1)
     got = crawl_stream.read_review_table(spark, root)
     expected = R.ReviewTables(lines.filter(F.col("file_name") != "c.jsonl")).reviews
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_news_fold_is_order_independent(spark, scratch):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_news_fold_is_order_independent(spark, scratch, compact_every):
     history, polls = news(spark)
     landing, cp, state = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/state"
     news_stream.seed_history(history, state)
     # Newer poll first, the older one arrives late; an error poll and a replay change nothing.
     for pid in (2, 1, 3, 1):
         polls.filter(F.col("poll_id") == pid).repartition(1).write.mode("append").parquet(landing)
-        news_stream.start_news_fold(news_stream.read_poll_stream(spark, landing, 1), state, cp).awaitTermination()
+        news_stream.start_news_fold(news_stream.read_poll_stream(spark, landing, 1), state, cp,
+                                    compact_every=compact_every).awaitTermination()
     got = news_stream.read_history(spark, state).orderBy("rank").collect()
     assert [r.url for r in got] == ["n6", "n4", "n3", "n7"]
 
