@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents sampled so that sources, languages and topics meet their shares."""
+    """Documents dropped or repeated so that sources, languages and topics meet their shares."""
     return mixing.sample_mixture(docs, queries.MIXTURE)
 
 

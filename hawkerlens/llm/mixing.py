@@ -2,9 +2,11 @@
 
 Raking (iterative proportional fitting) finds one weight for every
 combination of source, language and topic, such that the weighted tokens meet
-the target share of every source, every language and every topic at once. A
-document's chance to be sampled is its combination's weight, scaled so that the
-largest is 1. Everything is DataFrame operations on counts and ids.
+the target share of every source, every language and every topic at once. The
+weights are scaled to a budget of tokens and then say how often a document is
+expected in the mixture: 2.3 means two copies, and a third with a chance of 0.3.
+So a rare combination that needs many copies takes nothing from the others.
+Everything is DataFrame operations on counts and ids.
 """
 
 from __future__ import annotations
@@ -107,49 +109,56 @@ def rake(cells: DataFrame, targets: list[Target], tolerance: float = 1e-3, max_p
     return raked.select(*cells.columns, "weight")
 
 
-def calibrate(docs: DataFrame, targets: list[Target]) -> DataFrame:
-    """Raked weight and sampling probability of every source, language and topic.
+def calibrate(docs: DataFrame, targets: list[Target], token_budget: int | None = None) -> DataFrame:
+    """Raked weight and expected copies of every source, language and topic.
 
-    Returns source, lang, topic, tokens, weight and probability, one row per
+    Returns source, lang, topic, tokens, weight and expected, one row per
     combination, read from a table in the shared folder so that Spark knows its
-    size when it joins it. The largest weight has probability 1.
+    size when it joins it. The expected copies hold ``token_budget`` tokens
+    together; without a budget, as many as the documents have.
     """
     spark = docs.sparkSession
     cells = _measured(docs).groupBy("__mix.source", "__mix.lang", "__mix.topic").agg(
         F.sum("__mix.tokens").alias("tokens")).checkpoint()
     raked = rake(cells, targets)
-    largest = raked.agg(F.max("weight")).first()[0] or 1.0
+    total = raked.agg(F.sum("tokens").alias("found"), F.sum(F.col("tokens") * F.col("weight")).alias("weighted")).first()
+    budget = total.found if token_budget is None else token_budget
     path = run_scoped_dir(shared_dir(spark), "mixing-weights")
-    raked.withColumn("probability", F.col("weight") / largest).write.parquet(path)
+    raked.withColumn("expected", F.col("weight") * ((budget or 0) / (total.weighted or 1.0))).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def with_probability(docs: DataFrame, calibrated: DataFrame, seed: int = 0) -> DataFrame:
-    """Add ``__mix``: source, lang, topic, tokens, weight, probability and sampled.
+def with_copies(docs: DataFrame, calibrated: DataFrame, seed: int = 0) -> DataFrame:
+    """Add ``__mix``: source, lang, topic, tokens, weight, expected, probability, copies and sampled.
 
-    A document is sampled when a hash of its id and the seed, read as a number
-    from 0 to 1, is below its probability: the same rows in every run, and rows
-    that repeat an id together. NULL ids hash like any other value.
+    A document has the whole part of its expected copies, and one more if the
+    rest and a hash of its id and the seed, read as a number from 0 to 1, reach
+    1 together: the same copies in every run, and equally many for rows that
+    repeat an id. NULL ids hash like any other value. ``probability`` is the
+    chance of at least one copy, ``sampled`` whether there is one.
     """
-    cells = calibrated.select(F.struct("source", "lang", "topic").alias("__cell"), F.struct("weight", "probability").alias("__chance"))
+    cells = calibrated.select(F.struct("source", "lang", "topic").alias("__cell"), F.struct(
+        "weight", "expected", F.least(F.lit(1.0), "expected").alias("probability")).alias("__chance"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    copies = F.floor(F.col("__chance.expected") + draw)
     return (_measured(docs).withColumn("__cell", F.struct("__mix.source", "__mix.lang", "__mix.topic"))
             .join(cells, "__cell")
-            .withColumn("__mix", F.struct("__mix.*", "__chance.*", (draw < F.col("__chance.probability")).alias("sampled")))
+            .withColumn("__mix", F.struct("__mix.*", "__chance.*", copies.alias("copies"), (copies > 0).alias("sampled")))
             .drop("__cell", "__chance"))
 
 
-def sampling_plan(docs: DataFrame, targets: list[Target], seed: int = 0) -> DataFrame:
-    """doc_id, source, lang, topic, tokens, weight, probability and sampled for every row.
+def sampling_plan(docs: DataFrame, targets: list[Target], seed: int = 0, token_budget: int | None = None) -> DataFrame:
+    """doc_id and the columns of ``with_copies`` for every row.
 
     NULL sources and languages form a group of their own, named ''. NULL and
     empty texts weigh one token. An empty table gives an empty plan.
     """
     narrow = docs.select("doc_id", "source", "lang", "text")
-    return with_probability(narrow, calibrate(narrow, targets), seed).select("doc_id", "__mix.*")
+    return with_copies(narrow, calibrate(narrow, targets, token_budget), seed).select("doc_id", "__mix.*")
 
 
-def sample_mixture(docs: DataFrame, targets: list[Target], seed: int = 0) -> DataFrame:
-    """The sampled documents with their own columns."""
-    mixed = with_probability(docs, calibrate(docs, targets), seed)
-    return mixed.filter("__mix.sampled").select(*docs.columns)
+def sample_mixture(docs: DataFrame, targets: list[Target], seed: int = 0, token_budget: int | None = None) -> DataFrame:
+    """The documents of the mixture with their own columns, one row for every copy."""
+    mixed = with_copies(docs, calibrate(docs, targets, token_budget), seed)
+    return (mixed.filter("__mix.sampled").withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__mix.copies")))
+            .select(*docs.columns))

@@ -102,5 +102,5 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrated sampling probability and draw of every document."""
+    """How often every document is in the training mixture, which has as many tokens as the documents."""
     return mixing.sampling_plan(read_landed(spark, data_dir, "documents"), MIXTURE)

@@ -144,10 +144,31 @@ def test_mixture_of_odd_documents(spark):
     expected = sum(r.probability for r in found)
     assert sum(r.sampled for r in found) == pytest.approx(expected, abs=5 * expected ** 0.5)
     kept = mixing.sample_mixture(docs, queries.MIXTURE)
-    assert kept.columns == docs.columns and kept.count() == sum(r.sampled for r in found)
+    assert kept.columns == docs.columns and kept.count() == sum(r.copies for r in found)
     assert mixing.sampling_plan(docs.limit(0), queries.MIXTURE).collect() == []
 
 
+def test_rare_source_takes_nothing_from_the_others(spark):
+    rows = [(i, "six words are in this text", "en", f"s{i % 2}") for i in range(2000)]
+    schema = "doc_id long, text string, lang string, source string"
+    targets = [mixing.Target("source", 0.5)]
+    docs = spark.createDataFrame(rows + [(-1, "", "en", None)], schema)
+    plan = {r.doc_id: r for r in mixing.sampling_plan(docs, targets).collect()}
+    assert sum(plan[i].sampled for i, *_ in rows) > 0.97 * len(rows)
+    # Shares go by the root of the tokens: 1 beside twice the root of 6,000, of 12,001 tokens.
+    assert plan[-1].copies == pytest.approx(12_001 / (1 + 2 * 6000 ** 0.5), abs=1)
+    assert mixing.sample_mixture(docs, targets).filter("doc_id = -1").count() == plan[-1].copies
+
+
+@pytest.mark.parametrize("budget", [3000, 30_000])
+def test_mixture_fills_its_token_budget(spark, budget):
+    docs = spark.createDataFrame([(i, "six words are in this text", "en", f"s{i % 5 // 4}") for i in range(2000)],
+                                 "doc_id long, text string, lang string, source string")
+    plan = mixing.sampling_plan(docs, [mixing.Target("source", 0.0)], token_budget=budget).toPandas()
+    held = (plan.tokens * plan.copies).groupby(plan.source).sum()
+    assert held.to_dict() == pytest.approx({"s0": budget / 2, "s1": budget / 2}, rel=0.15)
+
+
 def test_checksums_of_packed_tokens(spark):
     docs = spark.createDataFrame([(1, "two words")], "doc_id long, text string")
     row = queries.packing_digest(packing.pack_documents(docs, queries.byte_vocabulary())).first()
