@@ -2,8 +2,9 @@
 
 A page is cut into blocks of text between block-level tags. A small decision
 tree, trained on the labelled blocks below, tells article text from the rest by
-each block's word count and link density, those of its neighbours, and whether
-the markup around it says article or page furniture.
+each block's word count and link density, those of its neighbours, whether the
+tags around it say article or page furniture, and how much other text there is
+beside an element that is named like furniture.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ INLINE_TAGS = frozenset(
 # Elements that hold page furniture, and those that hold the article.
 FURNITURE_TAGS = frozenset("head nav header footer aside form menu dialog button".split())
 ARTICLE_TAGS = frozenset("article main".split())
-# Words in class, id and role that mark page furniture.
+# Words in class, id and role that name page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disqus footer form gdpr header login masthead menu modal nav navbar "
@@ -43,83 +44,122 @@ _UNNESTED_TAGS = frozenset("area base col embed hr input link meta p param sourc
 
 FURNITURE, NEUTRAL, ARTICLE = -1, 0, 1
 
-# Blocks labelled by hand: markup, words and link density of the block, of the
-# one before and of the one after, and whether it is article text.
+# Blocks labelled by hand: markup, share of text beside the named element around
+# it, words and link density of the block, of the one before and of the one
+# after, and whether it is article text.
 LABELLED_BLOCKS = (
     # Article markup: headings, short and long paragraphs.
-    (ARTICLE, 9, 0.0, 12, 0.0, 80, 0.0, True), (ARTICLE, 1, 0.0, 9, 0.0, 60, 0.0, True),
-    (ARTICLE, 85, 0.02, 9, 0.0, 40, 0.0, True), (ARTICLE, 3, 0.0, 0, 0.0, 10, 0.3, True),
-    (ARTICLE, 42, 0.1, 85, 0.0, 7, 0.0, True), (ARTICLE, 14, 0.5, 60, 0.0, 33, 0.0, True),
-    (ARTICLE, 5, 1.0, 70, 0.0, 54, 0.0, True), (ARTICLE, 240, 0.0, 1, 1.0, 8, 0.4, True),
-    (ARTICLE, 6, 0.0, 1, 1.0, 0, 0.0, True), (ARTICLE, 2, 1.0, 31, 0.1, 0, 0.0, True),
+    (ARTICLE, 0.0, 9, 0.0, 12, 0.0, 80, 0.0, True), (ARTICLE, 0.0, 1, 0.0, 9, 0.0, 60, 0.0, True),
+    (ARTICLE, 0.0, 85, 0.02, 9, 0.0, 40, 0.0, True), (ARTICLE, 0.0, 3, 0.0, 0, 0.0, 10, 0.3, True),
+    (ARTICLE, 0.0, 42, 0.1, 85, 0.0, 7, 0.0, True), (ARTICLE, 0.0, 14, 0.5, 60, 0.0, 33, 0.0, True),
+    (ARTICLE, 0.0, 5, 1.0, 70, 0.0, 54, 0.0, True), (ARTICLE, 0.0, 240, 0.0, 1, 1.0, 8, 0.4, True),
+    (ARTICLE, 0.0, 6, 0.0, 1, 1.0, 0, 0.0, True), (ARTICLE, 0.0, 2, 1.0, 31, 0.1, 0, 0.0, True),
+    (ARTICLE, 0.0, 4, 0.0, 1, 1.0, 18, 0.0, True), (ARTICLE, 0.0, 2, 1.0, 2, 1.0, 3, 1.0, True),
+    (ARTICLE, 0.1, 3, 0.0, 1, 1.0, 2, 1.0, True), (ARTICLE, 0.2, 20, 0.6, 9, 0.5, 6, 0.8, True),
+    (ARTICLE, 0.0, 1, 1.0, 4, 0.6, 1, 1.0, True), (ARTICLE, 0.1, 5, 0.8, 2, 1.0, 30, 0.7, True),
     # Furniture markup: menus, adverts, notices, comments, footers.
-    (FURNITURE, 1, 1.0, 0, 0.0, 1, 1.0, False), (FURNITURE, 1, 1.0, 1, 1.0, 1, 1.0, False),
-    (FURNITURE, 2, 1.0, 1, 1.0, 14, 0.0, False), (FURNITURE, 12, 0.0, 1, 1.0, 9, 0.0, False),
-    (FURNITURE, 64, 0.0, 30, 0.0, 25, 0.0, False), (FURNITURE, 9, 0.4, 52, 0.0, 0, 0.0, False),
-    (FURNITURE, 28, 0.1, 77, 0.0, 31, 0.0, False), (FURNITURE, 120, 0.0, 4, 0.0, 90, 0.0, False),
-    (FURNITURE, 5, 0.0, 3, 0.0, 80, 0.0, False), (FURNITURE, 17, 0.0, 110, 0.0, 2, 1.0, False),
+    (FURNITURE, 0.0, 1, 1.0, 0, 0.0, 1, 1.0, False), (FURNITURE, 0.0, 1, 1.0, 1, 1.0, 1, 1.0, False),
+    (FURNITURE, 0.0, 2, 1.0, 1, 1.0, 14, 0.0, False), (FURNITURE, 0.0, 12, 0.0, 1, 1.0, 9, 0.0, False),
+    (FURNITURE, 0.0, 64, 0.0, 30, 0.0, 25, 0.0, False), (FURNITURE, 0.0, 9, 0.4, 52, 0.0, 0, 0.0, False),
+    (FURNITURE, 0.0, 28, 0.1, 77, 0.0, 31, 0.0, False), (FURNITURE, 0.0, 120, 0.0, 4, 0.0, 90, 0.0, False),
+    (FURNITURE, 0.0, 5, 0.0, 3, 0.0, 80, 0.0, False), (FURNITURE, 0.0, 17, 0.0, 110, 0.0, 2, 1.0, False),
     # No telling markup: long text with few links is the article.
-    (NEUTRAL, 70, 0.0, 8, 0.0, 55, 0.0, True), (NEUTRAL, 55, 0.05, 70, 0.0, 90, 0.0, True),
-    (NEUTRAL, 33, 0.1, 2, 1.0, 48, 0.0, True), (NEUTRAL, 26, 0.0, 60, 0.0, 3, 1.0, True),
-    (NEUTRAL, 130, 0.2, 5, 0.0, 4, 0.0, True), (NEUTRAL, 19, 0.0, 44, 0.0, 61, 0.0, True),
-    (NEUTRAL, 38, 0.0, 1, 1.0, 2, 1.0, True), (NEUTRAL, 22, 0.0, 0, 0.0, 0, 0.0, True),
+    (NEUTRAL, 0.0, 70, 0.0, 8, 0.0, 55, 0.0, True), (NEUTRAL, 0.0, 55, 0.05, 70, 0.0, 90, 0.0, True),
+    (NEUTRAL, 0.0, 33, 0.1, 2, 1.0, 48, 0.0, True), (NEUTRAL, 0.0, 26, 0.0, 60, 0.0, 3, 1.0, True),
+    (NEUTRAL, 0.0, 130, 0.2, 5, 0.0, 4, 0.0, True), (NEUTRAL, 0.0, 19, 0.0, 44, 0.0, 61, 0.0, True),
+    (NEUTRAL, 0.0, 38, 0.0, 1, 1.0, 2, 1.0, True), (NEUTRAL, 0.0, 22, 0.0, 0, 0.0, 0, 0.0, True),
+    (NEUTRAL, 0.0, 60, 0.5, 50, 0.0, 41, 0.0, True), (NEUTRAL, 0.1, 24, 0.5, 33, 0.0, 4, 0.0, True),
     # Short blocks belong to it beside long text: headings, one-line paragraphs.
-    (NEUTRAL, 6, 0.0, 1, 1.0, 72, 0.0, True), (NEUTRAL, 8, 0.0, 57, 0.0, 64, 0.0, True),
-    (NEUTRAL, 3, 0.0, 48, 0.0, 35, 0.0, True), (NEUTRAL, 1, 0.0, 66, 0.0, 29, 0.0, True),
-    (NEUTRAL, 10, 0.0, 41, 0.1, 12, 0.0, True), (NEUTRAL, 7, 0.0, 3, 1.0, 41, 0.0, True),
+    (NEUTRAL, 0.0, 6, 0.0, 1, 1.0, 72, 0.0, True), (NEUTRAL, 0.0, 8, 0.0, 57, 0.0, 64, 0.0, True),
+    (NEUTRAL, 0.0, 3, 0.0, 48, 0.0, 35, 0.0, True), (NEUTRAL, 0.0, 1, 0.0, 66, 0.0, 29, 0.0, True),
+    (NEUTRAL, 0.0, 10, 0.0, 41, 0.1, 12, 0.0, True), (NEUTRAL, 0.0, 7, 0.0, 3, 1.0, 41, 0.0, True),
+    (NEUTRAL, 0.0, 9, 0.0, 37, 0.0, 7, 0.0, True),
     # Links and short lines among short lines do not.
-    (NEUTRAL, 1, 1.0, 0, 0.0, 1, 1.0, False), (NEUTRAL, 2, 1.0, 1, 1.0, 2, 1.0, False),
-    (NEUTRAL, 3, 1.0, 2, 1.0, 64, 0.0, False), (NEUTRAL, 30, 0.9, 2, 1.0, 20, 0.8, False),
-    (NEUTRAL, 45, 0.8, 70, 0.0, 5, 0.5, False), (NEUTRAL, 12, 0.7, 50, 0.0, 44, 0.0, False),
-    (NEUTRAL, 4, 0.0, 1, 1.0, 1, 1.0, False), (NEUTRAL, 5, 0.0, 2, 0.5, 6, 0.2, False),
-    (NEUTRAL, 7, 0.0, 9, 0.6, 0, 0.0, False), (NEUTRAL, 3, 0.0, 4, 0.0, 2, 1.0, False),
-    (NEUTRAL, 8, 0.2, 3, 1.0, 5, 0.0, False), (NEUTRAL, 6, 0.6, 80, 0.0, 1, 1.0, False),
+    (NEUTRAL, 0.0, 1, 1.0, 0, 0.0, 1, 1.0, False), (NEUTRAL, 0.0, 2, 1.0, 1, 1.0, 2, 1.0, False),
+    (NEUTRAL, 0.0, 3, 1.0, 2, 1.0, 64, 0.0, False), (NEUTRAL, 0.0, 30, 0.9, 2, 1.0, 20, 0.8, False),
+    (NEUTRAL, 0.0, 45, 0.8, 70, 0.0, 5, 0.5, False), (NEUTRAL, 0.0, 12, 0.7, 50, 0.0, 44, 0.0, False),
+    (NEUTRAL, 0.0, 4, 0.0, 1, 1.0, 1, 1.0, False), (NEUTRAL, 0.0, 5, 0.0, 2, 0.5, 6, 0.2, False),
+    (NEUTRAL, 0.0, 7, 0.0, 9, 0.6, 0, 0.0, False), (NEUTRAL, 0.0, 3, 0.0, 4, 0.0, 2, 1.0, False),
+    (NEUTRAL, 0.0, 8, 0.2, 3, 1.0, 5, 0.0, False), (NEUTRAL, 0.0, 6, 0.6, 80, 0.0, 1, 1.0, False),
+    # Inside an element named like furniture, beside the article: comments, notices.
+    (ARTICLE, 0.6, 12, 0.0, 4, 0.0, 3, 1.0, False), (ARTICLE, 0.4, 75, 0.0, 5, 0.0, 40, 0.0, False),
+    (NEUTRAL, 0.95, 31, 0.0, 66, 0.0, 58, 0.0, False), (NEUTRAL, 0.7, 90, 0.0, 3, 0.5, 45, 0.0, False),
+    (NEUTRAL, 0.4, 48, 0.0, 52, 0.0, 70, 0.0, False), (ARTICLE, 0.9, 6, 0.0, 80, 0.0, 64, 0.0, False),
+    (ARTICLE, 0.98, 27, 0.1, 44, 0.0, 39, 0.0, False), (NEUTRAL, 0.5, 7, 0.0, 60, 0.0, 55, 0.0, False),
+    # The same when hardly any text is left beside it: the name tells of the layout.
+    (ARTICLE, 0.1, 12, 0.0, 4, 0.0, 3, 1.0, True), (ARTICLE, 0.2, 75, 0.0, 5, 0.0, 40, 0.0, True),
+    (NEUTRAL, 0.05, 31, 0.0, 66, 0.0, 58, 0.0, True), (NEUTRAL, 0.2, 90, 0.0, 3, 0.5, 45, 0.0, True),
+    (NEUTRAL, 0.2, 48, 0.0, 52, 0.0, 70, 0.0, True), (NEUTRAL, 0.1, 7, 0.0, 60, 0.0, 55, 0.0, True),
+    (NEUTRAL, 0.1, 2, 1.0, 1, 1.0, 2, 1.0, False), (NEUTRAL, 0.2, 4, 0.0, 1, 1.0, 1, 1.0, False),
 )
 
 
 @dataclass
 class Block:
-    """One line of text with the number of its words, of those in links, and its markup."""
+    """One line of text with its markup, the named element around it, and the parts in links."""
 
     markup: int
+    element: int
     parts: list[str] = field(default_factory=list)
     link_parts: list[str] = field(default_factory=list)
 
-    def finish(self) -> tuple[str, int, float, int]:
+    def finish(self) -> tuple[str, int, int, int, int]:
         text = " ".join("".join(self.parts).split())
         words = text.count(" ") + 1 if text else 0
-        links = sum(len(part.split()) for part in self.link_parts)
-        return text, words, min(1.0, links / words) if words else 0.0, self.markup
+        return text, words, min(words, sum(len(part.split()) for part in self.link_parts)), self.markup, self.element
 
 
-def _markup_of(tag: str, attributes: str) -> int:
-    """What an element's tag, class, id and role say about its text."""
+def _markup_of(tag: str, attributes: str) -> tuple[int, bool]:
+    """What an element's tag and role say about its text, and whether it is only named like furniture."""
     if tag in FURNITURE_TAGS:
-        return FURNITURE
-    found = ARTICLE if tag in ARTICLE_TAGS else NEUTRAL
+        return FURNITURE, False
+    found, named = ARTICLE if tag in ARTICLE_TAGS else NEUTRAL, False
     for match in _NAMES.finditer(attributes) if tag not in ("html", "body") else ():
+        is_role = match[0].lower().startswith("role")
         for name in next(filter(None, match.groups()), "").split():
             parts = _NAME_PARTS.findall(_CAMEL.sub(" ", name).lower())
             # Names like "has-sidebar" describe the layout, not the element.
             if parts and parts[0] not in ("has", "no", "with", "without") and FURNITURE_NAMES.intersection(parts):
-                return FURNITURE
-            if match[0].lower().startswith("role") and name.lower() in ARTICLE_TAGS:
+                if is_role:
+                    return FURNITURE, False
+                named = True
+            if is_role and name.lower() in ARTICLE_TAGS:
                 found = ARTICLE
-    return found
+    return found, named and found != ARTICLE
 
 
-def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """Non-empty blocks in page order: text, words, link density and markup.
+def _shares_beside(blocks: list[tuple[str, int, int, int, int]], parents: list[int]) -> list[float]:
+    """For every named element, the share of the text that is beside it, not in it.
+
+    Text beside it is that of the page and of the named elements around it, but
+    not that of its named siblings. Links and furniture do not count. An
+    element that wraps the whole page has 0, whatever its name.
+    """
+    own = [0] * len(parents)
+    for _, words, links, markup, element in blocks:
+        own[element] += words - links if markup != FURNITURE else 0
+    inside, beside = own[:], [0] * len(parents)
+    for k in range(len(parents) - 1, 0, -1):
+        inside[parents[k]] += inside[k]
+    for k in range(1, len(parents)):
+        beside[k] = beside[parents[k]] + own[parents[k]]
+    return [b / (b + i) if b else 0.0 for b, i in zip(beside, inside)]
+
+
+def text_blocks(page: str) -> list[tuple[str, int, float, int, float]]:
+    """Non-empty blocks in page order: text, words, link density, markup and share beside.
 
     Character references are decoded and white space becomes single blanks.
     The innermost element that says furniture or article decides the markup,
-    except that nothing inside furniture is article.
+    except that nothing inside furniture is article. The share beside is that of
+    the innermost element named like furniture, 0 without one.
     """
-    blocks: list[tuple[str, int, float, int]] = []
-    around: list[tuple[str, int]] = []
+    blocks: list[tuple[str, int, int, int, int]] = []
+    around: list[tuple[str, int, int]] = []
+    parents = [0]
     still_open: Counter[str] = Counter()
-    markup, in_link, end = NEUTRAL, False, 0
-    block = Block(markup)
+    markup, element, in_link, end = NEUTRAL, 0, False, 0
+    block = Block(markup, element)
 
     def add(text: str) -> None:
         if text:
@@ -140,22 +180,26 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
                 block.parts.append(" ")
             continue
         blocks.append(block.finish())
-        own = NEUTRAL if closing else _markup_of(tag, token["attributes"])
-        inside = FURNITURE if FURNITURE in (markup, own) else own or markup
+        own, named = (NEUTRAL, False) if closing else _markup_of(tag, token["attributes"])
+        inside = FURNITURE if FURNITURE in (markup, own) else own or markup, element
+        if named:
+            parents.append(element)
+            inside = inside[0], len(parents) - 1
         if closing and still_open[tag]:
             while True:
-                name, markup = around.pop()
+                name, markup, element = around.pop()
                 still_open[name] -= 1
                 if name == tag:
                     break
         elif not closing and tag not in _UNNESTED_TAGS:
-            around.append((tag, markup))
+            around.append((tag, markup, element))
             still_open[tag] += 1
-            markup = inside
-        block = Block(markup if closing else inside)
+            markup, element = inside
+        block = Block(markup, element) if closing else Block(*inside)
     add(page[end:])
     blocks.append(block.finish())
-    return [b for b in blocks if b[0]]
+    shares = _shares_beside(blocks, parents)
+    return [(text, words, links / words, markup, shares[element]) for text, words, links, markup, element in blocks if text]
 
 
 Tree = tuple | bool
@@ -199,9 +243,9 @@ def _decide(tree: Tree, features: tuple[float, ...]) -> bool:
 def main_text(page: str | None, tree: Tree) -> str:
     """The article's blocks, joined by an empty line; '' for a NULL or empty page."""
     blocks = text_blocks(page) if page else []
-    edge = ("", 0, 0.0, NEUTRAL)
+    edge = ("", 0, 0.0, NEUTRAL, 0.0)
     kept = (here[0] for before, here, after in zip([edge, *blocks], blocks, [*blocks[1:], edge])
-            if _decide(tree, (here[3], here[1], here[2], before[1], before[2], after[1], after[2])))
+            if _decide(tree, (here[3], here[4], here[1], here[2], before[1], before[2], after[1], after[2])))
     return "\n\n".join(kept)
 
 

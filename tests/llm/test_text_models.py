@@ -33,6 +33,18 @@ def test_page_without_telling_markup():
     assert html_text.main_text(page, html_text.train_tree()) == f"{long}\n\n{long} Again."
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<article class="post category-social">', "</article>"), ('<article class="post comments-open">', "</article>"),
+    ('<main id="search-target">', "</main>"), ('<div class="header-fixed"><article>', "</article></div>"),
+    ('<div class="header-fixed">', "</div>"), ('<div id="modal-ready"><div class="social-post">', "</div></div>")])
+def test_names_on_containers_do_not_remove_the_article(opening, closing):
+    text = ["A title of five words", *(f"Paragraph {i} has a good number of words and none of them is a link to any other page." for i in range(4))]
+    page = (f"<body><nav><a href=1>Home</a></nav>{opening}<h1>{text[0]}</h1>" + "".join(f"<p>{t}</p>" for t in text[1:])
+            + '<div class="comments"><p>Reader one says that this is a very fine article indeed and wants more.</p></div>'
+            + f'<p class="ad">Buy our very fine shoes today</p>{closing}<footer>Site</footer></body>')
+    assert html_text.main_text(page, html_text.train_tree()) == "\n\n".join(text)
+
+
 def test_tree_fits_its_labelled_blocks():
     table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
     tree = html_text.train_tree()
