@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"|<svg\b(?:\"[^\"<]*\"|'[^'<]*'|[^>\"'/]|/(?!>))*+/>"
     r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"<]*\"|'[^'<]*'|[^>])*+)>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -45,6 +45,11 @@ def test_names_on_containers_do_not_remove_the_article(opening, closing):
     assert html_text.main_text(page, html_text.train_tree()) == "\n\n".join(text)
 
 
+def test_self_closed_drawing_ends_at_its_own_tag():
+    page = """<article><svg class="a>b" href='/x/'/><p>Before</p><svg viewBox="0 0 1 1"><text>Drawn</text><path d="M0"/></svg><p>After</p></article>"""
+    assert html_text.main_text(page, html_text.train_tree()) == "Before\n\nAfter"
+
+
 def test_tree_fits_its_labelled_blocks():
     table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
     tree = html_text.train_tree()
