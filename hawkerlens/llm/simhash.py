@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hawkerlens.operators.components import connected_components
-from hawkerlens.session import shared_dir
+from hawkerlens.session import run_scoped_dir, shared_dir
 
 _LOWER = bytes.maketrans(bytes(range(ord("A"), ord("Z") + 1)), bytes(range(ord("a"), ord("z") + 1)))
 _SEED = 42
@@ -126,10 +126,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents without near copies: of each component the smallest id stays.
+    """The documents without near copies: one row of each component stays.
 
-    Rows with a NULL id all stay. Rows that repeat an id stay or go together.
+    It is the one with the smallest id; a row with a NULL id stays only where no
+    other has one. Ids can repeat or be missing, so rows are told apart by a key
+    of their own, which is written with them and so never changes.
     """
-    surplus = (near_duplicates(docs, shingle, max_distance)
-               .filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    spark = docs.sparkSession
+    path = run_scoped_dir(shared_dir(spark), "keyed-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")
+    surplus = (near_duplicates(keyed.select(key.alias("doc_id"), "text"), shingle, max_distance)
+               .filter("doc_id.__row <> component_id.__row").select("doc_id.__row"))
+    return keyed.join(surplus, "__row", "left_anti").select(*docs.columns)

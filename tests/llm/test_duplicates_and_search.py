@@ -107,7 +107,16 @@ def test_near_duplicates_with_odd_rows(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     stay = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in stay if i is not None) == sorted([i for i in set(expected.values()) if i != 4] + [4, 4])
+    assert None not in stay and sorted(stay) == sorted(set(expected.values()))
+
+
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    copied, alone = "this text was copied to several rows", "nothing else is at all like these words"
+    rows = [(None, copied), (None, copied), (1, "first of all a text with the lowest id"), (2, "first of all a text with the lowest id"),
+            (2, alone), (7, "one more pair of equal rows here"), (7, "one more pair of equal rows here")]
+    docs = spark.createDataFrame([(i, t, "en", 1) for i, t in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
 
 
 def test_no_documents(spark):
