@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hawkerlens.session import run_scoped_dir, shared_dir
@@ -28,7 +28,6 @@ TOPIC_PATTERNS = {
     "table": r"\|[^|]*\|[^|]*\|",
 }
 OTHER_TOPIC = "general"
-_PASSES_PER_JOB = 2
 
 
 @dataclass(frozen=True)
@@ -84,25 +83,24 @@ def rake(cells: DataFrame, targets: list[Target], tolerance: float = 1e-3, max_p
 
     Each pass scales the weighted tokens to every target in turn, until no
     share is off by more than ``tolerance`` of itself. Targets can contradict
-    each other when combinations are missing; ``max_passes`` then ends it. A
-    window here holds narrow rows, one for each combination with a value.
+    each other when combinations are missing; ``max_passes`` then ends it. Sums
+    are taken in every partition before they are shuffled, and the few results,
+    one for each value, are joined back.
     """
     shared_dir(cells.sparkSession)
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     raked = cells.withColumn("weight", F.lit(1.0))
     for t in targets:
-        raked = raked.join(_wanted(cells, t).withColumnRenamed("wanted", f"wanted_{t.column}"), t.column)
-    for _ in range(0, max_passes, _PASSES_PER_JOB):
-        for _ in range(_PASSES_PER_JOB):
-            off = F.lit(0.0)
-            for t in targets:
-                held = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(t.column))
-                factor = F.coalesce(F.try_divide(F.col(f"wanted_{t.column}") * total, held), F.lit(0.0))
-                raked = raked.withColumn(f"factor_{t.column}", factor).withColumn(
-                    "weight", F.col("weight") * F.col(f"factor_{t.column}"))
-                off = F.greatest(off, F.abs(F.col(f"factor_{t.column}") - 1))
-        raked = raked.withColumn("off", off).select(*cells.columns, "weight", "off",
-                                                    *(f"wanted_{t.column}" for t in targets)).checkpoint()
+        raked = raked.join(F.broadcast(_wanted(cells, t).withColumnRenamed("wanted", f"wanted_{t.column}")), t.column)
+    for _ in range(max_passes):
+        raked = raked.withColumn("off", F.lit(0.0))
+        for t in targets:
+            held = raked.groupBy(F.col(t.column).alias("__value")).agg(F.sum(F.col("tokens") * F.col("weight")).alias("__held"))
+            factor = F.coalesce(F.try_divide(F.col(f"wanted_{t.column}") * total, F.col("__held")), F.lit(0.0))
+            raked = (raked.join(F.broadcast(held), F.col(t.column) == F.col("__value")).withColumn("__factor", factor)
+                     .withColumn("weight", F.col("weight") * F.col("__factor"))
+                     .withColumn("off", F.greatest("off", F.abs(F.col("__factor") - 1))).drop("__value", "__held", "__factor"))
+        raked = raked.checkpoint()
         worst = raked.agg(F.max("off")).first()[0]
         if worst is None or worst <= tolerance:
             break

@@ -133,6 +133,14 @@ def test_raking_meets_all_targets(spark):
     assert share("topic") == pytest.approx(share("topic", "tokens"), abs=1e-4)
 
 
+def test_raking_never_gathers_the_cells_of_a_value(spark, monkeypatch):
+    cells = spark.createDataFrame([(f"s{i}", "en", "x", 10 + i) for i in range(50)], "source string, lang string, topic string, tokens long")
+    plans, checkpoint = [], type(cells).checkpoint
+    monkeypatch.setattr(type(cells), "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpoint(df))
+    assert mixing.rake(cells, queries.MIXTURE).count() == 50
+    assert "partial_sum" in plans[-1] and not any("Window" in p or "SortMergeJoin" in p for p in plans)
+
+
 def test_mixture_of_odd_documents(spark):
     rows = [(i, f"some words {i} " * (i % 7), ("en", "de", None)[i % 3], f"s{i % 4}", i) for i in range(900)]
     rows += [(None, None, None, None, None), (5, "a@b.org", "en", "s1", 1), (5, "a@b.org", "en", "s1", 1)]
