@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hawkerlens.llm import (hamming_search, html_text, mixing, packing, quality_grades, quality_rules, sharding,
-                            simhash, toxicity, url_filter)
+from hawkerlens.llm import (hamming_search, html_text, lexical_search, mixing, packing, quality_grades, quality_rules,
+                            sharding, simhash, toxicity, url_filter)
 from hawkerlens.sources.landing import read_landed
 
 # Host, path and verdict of the URL rules in force.
@@ -104,3 +104,8 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every document is in the training mixture, which has as many tokens as the documents."""
     return mixing.sampling_plan(read_landed(spark, data_dir, "documents"), MIXTURE)
+
+
+def matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find benchmark text in the corpus."""
+    return lexical_search.best_documents(read_landed(spark, data_dir, "documents"), read_landed(spark, data_dir, "benchmark"))
