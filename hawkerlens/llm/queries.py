@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hawkerlens.llm import (hamming_search, html_text, lexical_search, mixing, packing, quality_grades, quality_rules,
+from hawkerlens.llm import (credentials, hamming_search, html_text, lexical_search, mixing, packing, quality_grades, quality_rules,
                             sharding, simhash, toxicity, url_filter)
 from hawkerlens.sources.landing import read_landed
 
@@ -109,3 +109,13 @@ def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, to find benchmark text in the corpus."""
     return lexical_search.best_documents(read_landed(spark, data_dir, "documents"), read_landed(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = credentials.find_secrets(read_landed(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    strong = F.filter("spans", lambda span: span["kind"].isin(*credentials.STRONG_PATTERNS))
+    return found.select("doc_id", *map(count, credentials.STRONG_PATTERNS), F.sha2(listed(strong), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
