@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<svg\b(?:\"[^\"<]*\"|'[^'<]*'|[^>\"'/]|/(?!>))*+/>"
-    r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:\"[^\"<]*\"|'[^'<]*'|[^>\"'/]|/(?!>))*+/>"
+    r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"<]*\"|'[^'<]*'|[^>])*+)>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HREF = re.compile(r"(?:^|[\s\"'/])href\s*=", re.I)
+# Thai, Lao, Burmese and Khmer letters, kana and Han characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 _NAME_PARTS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -32,7 +35,7 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split())
 # Elements that hold page furniture, and those that hold the article.
-FURNITURE_TAGS = frozenset("head nav header footer aside form menu dialog button".split())
+FURNITURE_TAGS = frozenset("head nav header footer aside menu dialog button".split())
 ARTICLE_TAGS = frozenset("article main".split())
 # Words in class, id and role that name page furniture.
 FURNITURE_NAMES = frozenset(
@@ -75,6 +78,9 @@ LABELLED_BLOCKS = (
     (NEUTRAL, 0.0, 3, 0.0, 48, 0.0, 35, 0.0, True), (NEUTRAL, 0.0, 1, 0.0, 66, 0.0, 29, 0.0, True),
     (NEUTRAL, 0.0, 10, 0.0, 41, 0.1, 12, 0.0, True), (NEUTRAL, 0.0, 7, 0.0, 3, 1.0, 41, 0.0, True),
     (NEUTRAL, 0.0, 9, 0.0, 37, 0.0, 7, 0.0, True),
+    # So do short lines on a page that has nothing else.
+    (NEUTRAL, 0.0, 2, 0.0, 0, 0.0, 3, 0.0, True), (NEUTRAL, 0.0, 3, 0.0, 2, 0.0, 0, 0.0, True),
+    (NEUTRAL, 0.0, 5, 0.0, 0, 0.0, 0, 0.0, True),
     # Links and short lines among short lines do not.
     (NEUTRAL, 0.0, 1, 1.0, 0, 0.0, 1, 1.0, False), (NEUTRAL, 0.0, 2, 1.0, 1, 1.0, 2, 1.0, False),
     (NEUTRAL, 0.0, 3, 1.0, 2, 1.0, 64, 0.0, False), (NEUTRAL, 0.0, 30, 0.9, 2, 1.0, 20, 0.8, False),
@@ -95,6 +101,11 @@ LABELLED_BLOCKS = (
 )
 
 
+def _length(text: str) -> int:
+    """Words of a text; where none are marked by spaces, two characters count as one."""
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
+
+
 @dataclass
 class Block:
     """One line of text with its markup, the named element around it, and the parts in links."""
@@ -106,14 +117,17 @@ class Block:
 
     def finish(self) -> tuple[str, int, int, int, int]:
         text = " ".join("".join(self.parts).split())
-        words = text.count(" ") + 1 if text else 0
-        return text, words, min(words, sum(len(part.split()) for part in self.link_parts)), self.markup, self.element
+        words = _length(text)
+        return text, words, min(words, sum(map(_length, self.link_parts))), self.markup, self.element
 
 
 def _markup_of(tag: str, attributes: str) -> tuple[int, bool]:
     """What an element's tag and role say about its text, and whether it is only named like furniture."""
     if tag in FURNITURE_TAGS:
         return FURNITURE, False
+    if tag == "form":
+        # Some sites put the whole page into one form.
+        return NEUTRAL, True
     found, named = ARTICLE if tag in ARTICLE_TAGS else NEUTRAL, False
     for match in _NAMES.finditer(attributes) if tag not in ("html", "body") else ():
         is_role = match[0].lower().startswith("role")
@@ -147,6 +161,20 @@ def _shares_beside(blocks: list[tuple[str, int, int, int, int]], parents: list[i
     return [b / (b + i) if b else 0.0 for b, i in zip(beside, inside)]
 
 
+def _without_side_forms(blocks: list[tuple[str, int, int, int, int]], parents: list[int],
+                        forms: set[int]) -> list[tuple[str, int, int, int, int]]:
+    """The blocks, with those in a form marked as furniture if article text stands outside the form."""
+    article = [0] * len(parents)
+    for _, words, _, markup, element in blocks:
+        article[element] += words if markup == ARTICLE else 0
+    for k in range(len(parents) - 1, 0, -1):
+        article[parents[k]] += article[k]
+    aside = [False] * len(parents)
+    for k in range(1, len(parents)):
+        aside[k] = aside[parents[k]] or (k in forms and article[0] > article[k])
+    return [(*block[:3], FURNITURE if aside[block[4]] else block[3], block[4]) for block in blocks]
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, int, float]]:
     """Non-empty blocks in page order: text, words, link density, markup and share beside.
 
@@ -157,7 +185,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, float]]:
     """
     blocks: list[tuple[str, int, int, int, int]] = []
     around: list[tuple[str, int, int]] = []
-    parents = [0]
+    parents, forms = [0], set()
     still_open: Counter[str] = Counter()
     markup, element, in_link, end = NEUTRAL, 0, False, 0
     block = Block(markup, element)
@@ -176,16 +204,20 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, float]]:
             continue
         tag, closing = token["tag"].lower(), bool(token["end"])
         if tag in INLINE_TAGS:
-            in_link = not closing if tag == "a" else in_link
+            if tag == "a":
+                in_link = not closing and bool(_HREF.search(token["attributes"]))
             if tag == "br":
                 block.parts.append(" ")
             continue
         blocks.append(block.finish())
+        in_link = in_link and not closing
         own, named = (NEUTRAL, False) if closing else _markup_of(tag, token["attributes"])
         inside = FURNITURE if FURNITURE in (markup, own) else own or markup, element
         if named:
             parents.append(element)
             inside = inside[0], len(parents) - 1
+            if tag == "form":
+                forms.add(inside[1])
         if closing and still_open[tag]:
             while True:
                 name, markup, element = around.pop()
@@ -199,6 +231,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, float]]:
         block = Block(markup, element) if closing else Block(*inside)
     add(page[end:])
     blocks.append(block.finish())
+    if forms:
+        blocks = _without_side_forms(blocks, parents, forms)
     shares = _shares_beside(blocks, parents)
     return [(text, words, links / words, markup, shares[element]) for text, words, links, markup, element in blocks if text]
 
