@@ -161,9 +161,13 @@ def _shares_beside(blocks: list[tuple[str, int, int, int, int]], parents: list[i
     return [b / (b + i) if b else 0.0 for b, i in zip(beside, inside)]
 
 
-def _without_side_forms(blocks: list[tuple[str, int, int, int, int]], parents: list[int],
+def _without_asides(blocks: list[tuple[str, int, int, int, int]], parents: list[int],
                         forms: set[int]) -> list[tuple[str, int, int, int, int]]:
-    """The blocks, with those in a form marked as furniture if article text stands outside the form."""
+    """The blocks, with those in elements named like furniture marked as such if they stand beside the article.
+
+    Such an element holds none of the text marked as article. A form may hold
+    some of it, if it stands inside the article, but not all.
+    """
     article = [0] * len(parents)
     for _, words, _, markup, element in blocks:
         article[element] += words if markup == ARTICLE else 0
@@ -171,7 +175,7 @@ def _without_side_forms(blocks: list[tuple[str, int, int, int, int]], parents: l
         article[parents[k]] += article[k]
     aside = [False] * len(parents)
     for k in range(1, len(parents)):
-        aside[k] = aside[parents[k]] or (k in forms and article[0] > article[k])
+        aside[k] = aside[parents[k]] or article[0] > article[k] and (k in forms or not article[k])
     return [(*block[:3], FURNITURE if aside[block[4]] else block[3], block[4]) for block in blocks]
 
 
@@ -231,8 +235,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, float]]:
         block = Block(markup, element) if closing else Block(*inside)
     add(page[end:])
     blocks.append(block.finish())
-    if forms:
-        blocks = _without_side_forms(blocks, parents, forms)
+    if len(parents) > 1:
+        blocks = _without_asides(blocks, parents, forms)
     shares = _shares_beside(blocks, parents)
     return [(text, words, links / words, markup, shares[element]) for text, words, links, markup, element in blocks if text]
 
