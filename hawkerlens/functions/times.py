@@ -45,8 +45,10 @@ def label_zone(local: Column | str, zone: str) -> Column:
 
 
 def wall_clock(instant: Column | str, zone: str) -> Column:
-    """The zone-less wall clock of an instant in ``zone``."""
-    return F.convert_timezone(None, F.lit(zone), _col(instant).cast("timestamp_ntz"))
+    """The zone-less wall clock of an instant in ``zone``, whatever the session's zone."""
+    seconds = (F.unix_micros(_col(instant).cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_date(instant: Column | str, zone: str) -> Column:

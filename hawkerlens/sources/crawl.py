@@ -8,9 +8,10 @@ record per element, any other value one record.
 
 Strictness: Spark's JSON-to-variant parser stops after the first value and
 ignores what follows, so each body is parsed inside a two-element array whose
-second element is a fixed marker. The line is valid exactly when that array
-parses with two elements and the marker intact: trailing text, a second value
-or a truncated value all break it. One parse per line, all inside the JVM.
+second element is the line's own digest, which the line cannot contain. The
+line is valid exactly when that array parses with two elements and the digest
+intact: trailing text, a second value or a truncated value all break it. One
+parse per line, all inside the JVM.
 """
 
 from __future__ import annotations
@@ -21,21 +22,21 @@ from pyspark.sql import functions as F
 from hawkerlens.functions.json_values import as_array, as_text, json_type
 from hawkerlens.sources import store
 
-# Marker placed after each line as a second array element (a JSON string).
-_END_MARK = "\u0000end-of-line"
-_END_MARK_JSON = '"\\u0000end-of-line"'
-
 LINE_COLUMNS = ("file_name", "line_no", "landed_at", "body")
 
 
+def _end_mark(body: Column) -> Column:
+    return F.sha2(body.cast("binary"), 256)
+
+
 def _wrap(body: Column) -> Column:
-    """Parse a line inside a two-element array ending with the marker."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n," + _END_MARK_JSON + "]")))
+    """Parse a line inside a two-element array ending with its digest."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit('\n,"'), _end_mark(body), F.lit('"]')))
 
 
-def _wrapped_ok(wrapped: Column) -> Column:
+def _wrapped_ok(wrapped: Column, body: Column) -> Column:
     return (F.coalesce(F.array_size(as_array(wrapped)) == 2, F.lit(False))
-            & F.coalesce(as_text(wrapped, "$[1]") == _END_MARK, F.lit(False)))
+            & F.coalesce(as_text(wrapped, "$[1]") == _end_mark(body), F.lit(False)))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (lines.withColumn("__wrapped", _wrap(F.col("body")))
-            .withColumn("line_ok", _wrapped_ok(F.col("__wrapped")))
+            .withColumn("line_ok", _wrapped_ok(F.col("__wrapped"), F.col("body")))
             .withColumn("value", F.when(F.col("line_ok"), F.try_variant_get("__wrapped", "$[0]", "variant")))
             .drop("__wrapped"))
 
@@ -182,12 +183,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     Each row holds one file, so a file's lines are parsed inside one task and
     the file is accepted when every line passes: an array ``forall``, with no
     join on file names. Adds ``lines`` (count), ``file_ok`` and ``parsed``
-    (array of wrapped values).
+    (array of wrapped values, NULL for a bad line).
     """
     return (files.withColumn("__lines", _file_lines(F.col("value")))
             .withColumn("parsed", F.transform("__lines", _wrap))
+            .withColumn("parsed", F.zip_with("parsed", "__lines", lambda w, line: F.when(_wrapped_ok(w, line), w)))
             .withColumn("lines", F.size("__lines").cast("bigint"))
-            .withColumn("file_ok", F.forall("parsed", _wrapped_ok))
+            .withColumn("file_ok", F.forall("parsed", lambda w: w.isNotNull()))
             .drop("__lines"))
 
 
@@ -210,7 +212,7 @@ def ingest_files(files: DataFrame) -> DataFrame:
 def rejected_of_files(files: DataFrame) -> DataFrame:
     """Quarantine list from whole files."""
     judged = parse_files(files).filter(~F.col("file_ok"))
-    flags = F.transform("parsed", lambda w, i: F.when(~_wrapped_ok(w), i + 1))
+    flags = F.transform("parsed", lambda w, i: F.when(w.isNull(), i + 1))
     bad = F.filter(flags, lambda x: x.isNotNull())
     return judged.select("file_name", "lines", F.size(bad).cast("bigint").alias("bad_lines"),
                          F.array_min(bad).cast("int").alias("first_bad_line"), "landed_at")
