@@ -19,10 +19,10 @@ _STORY = ("source", "title", "description")
 def spaced_words(text: Column) -> Column:
     """Lower-cased text with one space around every word.
 
-    Anything but white space between two words leaves a bar there, so words
+    Anything but white space between two words leaves one bar there, so words
     that stand one space apart are neighbours in a phrase.
     """
-    barred = F.regexp_replace(F.lower(text), r"(?U)[^\p{L}\p{N}\s]+", " | ")
+    barred = F.regexp_replace(F.lower(text), r"(?U)[^\p{L}\p{N}\s][^\p{L}\p{N}]*", " | ")
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(barred, r"(?U)\s+", " ")), F.lit(" "))
 
 
