@@ -25,18 +25,18 @@ from hawkerlens.sources import store
 LINE_COLUMNS = ("file_name", "line_no", "landed_at", "body")
 
 
-def _end_mark(body: Column) -> Column:
+def end_mark(body: Column) -> Column:
     return F.sha2(body.cast("binary"), 256)
 
 
-def _wrap(body: Column) -> Column:
+def with_end_mark(body: Column) -> Column:
     """Parse a line inside a two-element array ending with its digest."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit('\n,"'), _end_mark(body), F.lit('"]')))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit('\n,"'), end_mark(body), F.lit('"]')))
 
 
 def _wrapped_ok(wrapped: Column, body: Column) -> Column:
     return (F.coalesce(F.array_size(as_array(wrapped)) == 2, F.lit(False))
-            & F.coalesce(as_text(wrapped, "$[1]") == _end_mark(body), F.lit(False)))
+            & F.coalesce(as_text(wrapped, "$[1]") == end_mark(body), F.lit(False)))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An object that repeats a key is valid JSON; its last value counts.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return (lines.withColumn("__wrapped", _wrap(F.col("body")))
+    return (lines.withColumn("__wrapped", with_end_mark(F.col("body")))
             .withColumn("line_ok", _wrapped_ok(F.col("__wrapped"), F.col("body")))
             .withColumn("value", F.when(F.col("line_ok"), F.try_variant_get("__wrapped", "$[0]", "variant")))
             .drop("__wrapped"))
@@ -186,7 +186,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     (array of wrapped values, NULL for a bad line).
     """
     return (files.withColumn("__lines", _file_lines(F.col("value")))
-            .withColumn("parsed", F.transform("__lines", _wrap))
+            .withColumn("parsed", F.transform("__lines", with_end_mark))
             .withColumn("parsed", F.zip_with("parsed", "__lines", lambda w, line: F.when(_wrapped_ok(w, line), w)))
             .withColumn("lines", F.size("__lines").cast("bigint"))
             .withColumn("file_ok", F.forall("parsed", lambda w: w.isNotNull()))
