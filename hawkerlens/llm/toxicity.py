@@ -103,13 +103,13 @@ def fit_weights(rows: np.ndarray, cols: np.ndarray, label: np.ndarray, weight: n
     return ToxicityModel(float(w[-1]), {word: float(w[i]) for word, i in vocabulary.items() if w[i]})
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_words: int = 1_500,
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
           min_chi2: float = 15.0, counterfactual: float = 1.0) -> ToxicityModel:
     """Fit the model on at most ``max_rows`` labelled documents.
 
     Spark counts in how many texts of each class every word occurs and keeps
-    the ``max_words`` words most associated with the label (chi-square of at
-    least ``min_chi2``). Only their occurrences reach the driver.
+    every word associated with the label (chi-square of at least ``min_chi2``).
+    Only their occurrences reach the driver, which the sample bounds.
     """
     @F.pandas_udf("array<string>")
     def distinct_words(texts: pd.Series) -> pd.Series:
@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_words:
     gap = F.col("hits") * n - F.col("df") * toxic
     chi2 = gap * gap * n / F.greatest(F.lit(1.0), F.col("df") * (n - F.col("df")) * toxic * (n - toxic))
     listed = (counts.filter(F.col("df") >= 2).withColumn("chi2", chi2).filter(F.col("chi2") >= min_chi2)
-              .orderBy(F.desc("chi2"), "word").limit(max_words).select("word").toPandas()["word"])
+              .orderBy("word").select("word").toPandas()["word"])
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*listed, *(t for row in IDENTITY_TERMS for t in row)]))}
     known = docs.sparkSession.createDataFrame(list(vocabulary.items()), "word string, col int")
     found = words.join(F.broadcast(known), "word").select("row", "col").toArrow().to_pandas()
