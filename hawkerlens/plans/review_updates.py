@@ -31,23 +31,23 @@ def _record_rank() -> Column:
     return F.struct("file_name", "line_no", "elem_pos").alias(RANK)
 
 
-def _occurrence_rank() -> Column:
+def occurrence_rank() -> Column:
     """The highest reviewer review count wins, a missing one first, then the earliest record."""
     count = F.col("reviewerNumberOfReviews")
     return F.struct(count.isNotNull().alias("counted"), (-count).alias("minus_count"), "file_name", "line_no", "elem_pos",
                     "review_pos").alias(RANK)
 
 
-def _winners(rows: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+def winners(rows: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     return best_per_key(rows, [key], [F.col(RANK)], [*(c for c in columns if c != key), RANK], lowest=True)
 
 
 def _merged(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
     """Stored and new winners together, one per key."""
-    return new if old is None else _winners(old.select(*new.columns).unionByName(new), key, tuple(c for c in new.columns if c != RANK))
+    return new if old is None else winners(old.select(*new.columns).unionByName(new), key, tuple(c for c in new.columns if c != RANK))
 
 
-def _replaced(old: DataFrame | None, new: DataFrame, key: str, replaced: DataFrame) -> DataFrame:
+def replaced_rows(old: DataFrame | None, new: DataFrame, key: str, replaced: DataFrame) -> DataFrame:
     """Stored rows whose ``key`` is not in ``replaced``, with the new rows."""
     return new if old is None else join_on_key(old, replaced.select(key).distinct(), key, "left_anti").unionByName(new.select(*old.columns))
 
@@ -75,16 +75,16 @@ def update_review_tables(spark: SparkSession, lines: DataFrame, vocab: DataFrame
 
     parsed = crawl.staged_lines(lines)
     records = crawl.records_from_parsed(parsed)
-    occurrences = store.stage(reviews.occurrences(records).withColumn(RANK, _occurrence_rank()), "occurrences")
+    occurrences = store.stage(reviews.occurrences(records).withColumn(RANK, occurrence_rank()), "occurrences")
     place_rows = reviews.place_rows(records).withColumn(RANK, _record_rank())
     new = {
-        "raw_records": _replaced(old["raw_records"], crawl.ingest_from_parsed(parsed), "file_name", parsed),
-        "rejected_files": _replaced(old["rejected_files"], crawl.rejected_from_parsed(parsed), "file_name", parsed),
-        "place_unflagged": _merged(old["place_unflagged"], _winners(place_rows, "placeId", reviews.PLACE_COLUMNS), "placeId"),
-        "reviewer": _merged(old["reviewer"], _winners(occurrences, "reviewerId", ("isLocalGuide", "reviewerNumberOfReviews")), "reviewerId"),
-        "review": _merged(old["review"], _winners(occurrences, "reviewId", reviews.REVIEW_COLUMNS), "reviewId"),
+        "raw_records": replaced_rows(old["raw_records"], crawl.ingest_from_parsed(parsed), "file_name", parsed),
+        "rejected_files": replaced_rows(old["rejected_files"], crawl.rejected_from_parsed(parsed), "file_name", parsed),
+        "place_unflagged": _merged(old["place_unflagged"], winners(place_rows, "placeId", reviews.PLACE_COLUMNS), "placeId"),
+        "reviewer": _merged(old["reviewer"], winners(occurrences, "reviewerId", ("isLocalGuide", "reviewerNumberOfReviews")), "reviewerId"),
+        "review": _merged(old["review"], winners(occurrences, "reviewId", reviews.REVIEW_COLUMNS), "reviewId"),
     }
-    _write(new, paths)
+    write_tables(new, paths)
     places, review_table = (store.read_table(spark, paths[name]) for name in ("place_unflagged", "review"))
 
     said = ("reviewId", "placeId", "text")
@@ -95,15 +95,7 @@ def update_review_tables(spark: SparkSession, lines: DataFrame, vocab: DataFrame
         # A review that moved to another place changes both.
         touched = touched.unionAll(join_on_key(old["review"].select("reviewId", "placeId"), changed.select("reviewId"), "reviewId").select("placeId"))
     touched = store.stage(touched.filter("placeId IS NOT NULL").distinct(), "touched-places")
-    flagged = reviews.flag_places(*(table.join(touched, "placeId", "left_semi") for table in (places, review_table)))
-    texts = store.stage(reviews.with_text(reviews.clean_reviews(join_on_key(review_table, changed.select("reviewId"), "reviewId", "left_semi"))),
-                        "changed-texts")
-    _write({
-        "place": _replaced(old["place"], flagged, "placeId", touched),
-        "review_processed": reviews.clean_reviews(review_table),
-        "review_topics": _replaced(old["review_topics"], topics.seeded_topics(texts, keywords.vocab_stop_terms(vocab), seeds), "reviewId", changed),
-        "review_keywords": _replaced(old["review_keywords"], keywords.vocab_keywords(texts, vocab), "reviewId", changed),
-    }, paths)
+    write_tables(dependent_tables(old, places, review_table, changed, touched, vocab, seeds), paths)
 
     found = occurrences.filter("placeId IS NOT NULL AND reviewId IS NOT NULL").select("placeId", "reviewId").distinct()
     if not fresh:
@@ -117,7 +109,21 @@ def update_review_tables(spark: SparkSession, lines: DataFrame, vocab: DataFrame
     return report.select("placeId", F.coalesce("new_reviews", F.lit(0)).cast("long").alias("new_reviews"), was.alias("was_matched"), "matched")
 
 
-def _write(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
+def dependent_tables(old: dict[str, DataFrame | None], places: DataFrame, review_table: DataFrame, changed: DataFrame,
+                     touched: DataFrame, vocab: DataFrame, seeds: DataFrame) -> dict[str, DataFrame]:
+    """The tables made from places and reviews, worked out anew for ``changed`` reviewIds and ``touched`` placeIds alone."""
+    flagged = reviews.flag_places(*(table.join(touched, "placeId", "left_semi") for table in (places, review_table)))
+    texts = store.stage(reviews.with_text(reviews.clean_reviews(join_on_key(review_table, changed.select("reviewId"), "reviewId", "left_semi"))),
+                        "changed-texts")
+    return {
+        "place": replaced_rows(old["place"], flagged, "placeId", touched),
+        "review_processed": reviews.clean_reviews(review_table),
+        "review_topics": replaced_rows(old["review_topics"], topics.seeded_topics(texts, keywords.vocab_stop_terms(vocab), seeds), "reviewId", changed),
+        "review_keywords": replaced_rows(old["review_keywords"], keywords.vocab_keywords(texts, vocab), "reviewId", changed),
+    }
+
+
+def write_tables(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
     jobs.write_together({name: partial(store.replace_table, table, paths[name]) for name, table in tables.items()})
 
 

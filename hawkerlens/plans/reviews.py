@@ -227,9 +227,10 @@ def crawl_documents_ingest_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def _publish_records(lines: DataFrame, prefix: str) -> DataFrame:
     """Write the list of rejected files, then the raw record table; returns the latter."""
-    parsed = crawl.staged_lines(lines)
-    store.publish(crawl.rejected_from_parsed(parsed), f"{prefix}rejected_files")
-    return store.publish(crawl.ingest_from_parsed(parsed), f"{prefix}raw_records")
+    with store.staged_until_done(lines.sparkSession):
+        parsed = crawl.staged_lines(lines)
+        store.publish(crawl.rejected_from_parsed(parsed), f"{prefix}rejected_files")
+        return store.publish(crawl.ingest_from_parsed(parsed), f"{prefix}raw_records")
 
 
 def crawl_rejected_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,15 +242,18 @@ def crawl_file_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.publish(tables_at(spark, data_dir).places, "place_unflagged")
+    with store.staged_until_done(spark):
+        return store.publish(tables_at(spark, data_dir).places, "place_unflagged")
 
 
 def reviewer_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.publish(tables_at(spark, data_dir).reviewers, "reviewer")
+    with store.staged_until_done(spark):
+        return store.publish(tables_at(spark, data_dir).reviewers, "reviewer")
 
 
 def review_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.publish(tables_at(spark, data_dir).reviews, "review")
+    with store.staged_until_done(spark):
+        return store.publish(tables_at(spark, data_dir).reviews, "review")
 
 
 def review_occurrences_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +263,8 @@ def review_occurrences_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_matched_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.publish(tables_at(spark, data_dir, materialize=True).matched, "place")
+    with store.staged_until_done(spark):
+        return store.publish(tables_at(spark, data_dir, materialize=True).matched, "place")
 
 
 def place_dish_match_query(spark: SparkSession, data_dir: str,
@@ -270,7 +275,8 @@ def place_dish_match_query(spark: SparkSession, data_dir: str,
 
 
 def review_processed_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.publish(tables_at(spark, data_dir).processed, "review_processed")
+    with store.staged_until_done(spark):
+        return store.publish(tables_at(spark, data_dir).processed, "review_processed")
 
 
 def reviews_with_text_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,17 @@ A table lives under a root folder; every write goes to a new version folder
 (its ``_SUCCESS`` marker exists). Readers take the newest committed version,
 so a table changes only when its new version is complete, a failed write
 leaves the previous version in place, and a job may read a table while
-replacing it. Old versions are left for retention tooling to expire.
+replacing it. Old versions are left for retention tooling to expire, unless
+``remove_earlier`` takes away those that this process wrote.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,10 @@ _VERSION_PREFIX = "v"
 _COMMIT_MARKER = "_SUCCESS"
 # Quotes inside cells are doubled, as spreadsheets do; a backslash is plain text.
 _REPORT_FORMAT = {"header": True, "escape": '"'}
+# Table versions that this process wrote.
+_written: list[str] = []
+# Folders staged inside the current ``staged_until_done`` block.
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,9 +68,26 @@ def replace_table(df: DataFrame, root: str, partitions: int | None = None) -> st
     path = new_version_path(root)
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(path)
+    _written.append(path)
     return path
 
 
+def remove_earlier(spark: SparkSession, root: str) -> list[str]:
+    """Remove the versions before the newest that this process wrote; returns those of other writers, which stay."""
+    newest = latest_version(spark, root)
+    for path in [p for p in _written if p.rsplit("/", 1)[0] == root.rstrip("/")]:
+        if path.rsplit("/", 1)[1] != newest.rsplit("/", 1)[1]:
+            _remove(spark, path)
+            _written.remove(path)
+    return committed_versions(spark, root)[:-1]
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, folder = _fs(spark, path)
+    if not fs.delete(folder, True):
+        raise OSError(f"could not remove {path}")
+
+
 def read_table(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
     """The newest committed version; an empty table of ``schema`` when none exists."""
     path = latest_version(spark, root)
@@ -83,10 +108,27 @@ def publish(df: DataFrame, name: str) -> DataFrame:
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write rows that one run reads several times to the shared folder, and read them back."""
     path = run_scoped_dir(shared_dir(df.sparkSession), label)
+    if (folders := _staged.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged_until_done(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what was staged inside the block; its results must be stored by then."""
+    folders: list[str] = []
+    outer = _staged.set(folders)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for path in folders:
+            fs, folder = _fs(spark, path)
+            if fs.exists(folder):
+                _remove(spark, path)
+
+
 def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one micro-batch's rows as ``batch=<id>`` under ``root``.
 
