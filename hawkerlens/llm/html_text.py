@@ -52,15 +52,22 @@ FURNITURE, NEUTRAL, ARTICLE = -1, 0, 1
 # it, words and link density of the block, of the one before and of the one
 # after, and whether it is article text.
 LABELLED_BLOCKS = (
-    # Article markup: headings, short and long paragraphs.
+    # Article markup: headings, short and long paragraphs, also with some links.
     (ARTICLE, 0.0, 9, 0.0, 12, 0.0, 80, 0.0, True), (ARTICLE, 0.0, 1, 0.0, 9, 0.0, 60, 0.0, True),
     (ARTICLE, 0.0, 85, 0.02, 9, 0.0, 40, 0.0, True), (ARTICLE, 0.0, 3, 0.0, 0, 0.0, 10, 0.3, True),
     (ARTICLE, 0.0, 42, 0.1, 85, 0.0, 7, 0.0, True), (ARTICLE, 0.0, 14, 0.5, 60, 0.0, 33, 0.0, True),
-    (ARTICLE, 0.0, 5, 1.0, 70, 0.0, 54, 0.0, True), (ARTICLE, 0.0, 240, 0.0, 1, 1.0, 8, 0.4, True),
-    (ARTICLE, 0.0, 6, 0.0, 1, 1.0, 0, 0.0, True), (ARTICLE, 0.0, 2, 1.0, 31, 0.1, 0, 0.0, True),
-    (ARTICLE, 0.0, 4, 0.0, 1, 1.0, 18, 0.0, True), (ARTICLE, 0.0, 2, 1.0, 2, 1.0, 3, 1.0, True),
-    (ARTICLE, 0.1, 3, 0.0, 1, 1.0, 2, 1.0, True), (ARTICLE, 0.2, 20, 0.6, 9, 0.5, 6, 0.8, True),
-    (ARTICLE, 0.0, 1, 1.0, 4, 0.6, 1, 1.0, True), (ARTICLE, 0.1, 5, 0.8, 2, 1.0, 30, 0.7, True),
+    (ARTICLE, 0.0, 240, 0.0, 1, 1.0, 8, 0.4, True), (ARTICLE, 0.0, 6, 0.0, 1, 1.0, 0, 0.0, True),
+    (ARTICLE, 0.0, 4, 0.0, 1, 1.0, 18, 0.0, True), (ARTICLE, 0.1, 3, 0.0, 1, 1.0, 2, 1.0, True),
+    (ARTICLE, 0.2, 20, 0.6, 9, 0.5, 6, 0.8, True),
+    # Lists of short items, such as ingredients or cells of a table.
+    (ARTICLE, 0.0, 3, 0.0, 4, 0.0, 3, 0.0, True), (ARTICLE, 0.0, 9, 0.0, 5, 0.0, 1, 0.0, True),
+    (ARTICLE, 0.0, 1, 0.0, 9, 0.0, 3, 0.0, True), (ARTICLE, 0.0, 7, 0.0, 12, 0.0, 6, 0.0, True),
+    (ARTICLE, 0.0, 2, 0.0, 3, 0.0, 0, 0.0, True), (ARTICLE, 0.0, 6, 0.1, 4, 0.5, 2, 1.0, True),
+    (ARTICLE, 0.0, 8, 0.0, 6, 0.0, 5, 0.2, True), (ARTICLE, 0.2, 4, 0.0, 7, 0.0, 2, 0.0, True),
+    # Blocks of links inside it lead elsewhere: adverts, other articles, tags.
+    (ARTICLE, 0.0, 5, 1.0, 70, 0.0, 54, 0.0, False), (ARTICLE, 0.0, 2, 1.0, 31, 0.1, 0, 0.0, False),
+    (ARTICLE, 0.0, 2, 1.0, 2, 1.0, 3, 1.0, False), (ARTICLE, 0.0, 1, 1.0, 4, 0.6, 1, 1.0, False),
+    (ARTICLE, 0.1, 9, 0.9, 2, 1.0, 30, 0.7, False), (ARTICLE, 0.0, 24, 1.0, 66, 0.0, 48, 0.0, False),
     # Furniture markup: menus, adverts, notices, comments, footers.
     (FURNITURE, 0.0, 1, 1.0, 0, 0.0, 1, 1.0, False), (FURNITURE, 0.0, 1, 1.0, 1, 1.0, 1, 1.0, False),
     (FURNITURE, 0.0, 2, 1.0, 1, 1.0, 14, 0.0, False), (FURNITURE, 0.0, 12, 0.0, 1, 1.0, 9, 0.0, False),
@@ -73,6 +80,10 @@ LABELLED_BLOCKS = (
     (NEUTRAL, 0.0, 130, 0.2, 5, 0.0, 4, 0.0, True), (NEUTRAL, 0.0, 19, 0.0, 44, 0.0, 61, 0.0, True),
     (NEUTRAL, 0.0, 38, 0.0, 1, 1.0, 2, 1.0, True), (NEUTRAL, 0.0, 22, 0.0, 0, 0.0, 0, 0.0, True),
     (NEUTRAL, 0.0, 60, 0.5, 50, 0.0, 41, 0.0, True), (NEUTRAL, 0.1, 24, 0.5, 33, 0.0, 4, 0.0, True),
+    # So are its first and last paragraph, with a menu before or after them.
+    (NEUTRAL, 0.0, 24, 0.0, 22, 0.0, 1, 1.0, True), (NEUTRAL, 0.0, 57, 0.0, 40, 0.0, 1, 1.0, True),
+    (NEUTRAL, 0.0, 95, 0.0, 1, 1.0, 1, 1.0, True), (ARTICLE, 0.0, 31, 0.0, 44, 0.0, 1, 1.0, True),
+    (NEUTRAL, 0.0, 46, 0.0, 2, 1.0, 3, 0.0, True), (NEUTRAL, 0.0, 18, 0.1, 35, 0.0, 1, 1.0, True),
     # Short blocks belong to it beside long text: headings, one-line paragraphs.
     (NEUTRAL, 0.0, 6, 0.0, 1, 1.0, 72, 0.0, True), (NEUTRAL, 0.0, 8, 0.0, 57, 0.0, 64, 0.0, True),
     (NEUTRAL, 0.0, 3, 0.0, 48, 0.0, 35, 0.0, True), (NEUTRAL, 0.0, 1, 0.0, 66, 0.0, 29, 0.0, True),

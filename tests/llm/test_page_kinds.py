@@ -22,6 +22,12 @@ PAGES = {
     "anchor never closed": (f"<body><a name=top><div>{PARAGRAPHS}</div></body>", P),
     "link never closed": (f'<body><p><a href="/">Home</p><div>{PARAGRAPHS}</div></body>', P),
     "text without spaces": ("<body>" + MENU + "".join(f"<p>{p}</p>" for p in JAPANESE) + "</body>", JAPANESE),
+    "adverts and other posts inside the article": (
+        f'<body><article><p>{P[0]}</p><p><a href="/deal">Buy one pan and get another one free today</a></p><p>{P[1]}</p>'
+        f'<p>{P[2]}</p><p>{P[3]}</p><div><a href="/1">Older post</a> | <a href="/3">Next post</a></div></article></body>', P),
+    "links within sentences": (
+        f'<body><article>{MENU}<h1>At dawn</h1><p>See <a href="/m">the market of the harbour</a> for more.</p>{PARAGRAPHS}</article></body>',
+        ["At dawn", "See the market of the harbour for more.", *P]),
     "short page": ("<body><p>Contact us.</p><p>Call 555 1234.</p></body>", ["Contact us.", "Call 555 1234."]),
 }
 
