@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from hawkerlens.operators.additive_fit import left_effects
+from hawkerlens.operators import additive_fit
+from hawkerlens.operators.additive_fit import _taken, left_effects
 from hawkerlens.plans.interest_series import joined_series
 from hawkerlens.plans.reviewer_reliability import place_scores, reviewer_scores
 
@@ -72,3 +73,18 @@ def test_contradicting_fetches_meet_in_the_least_squares(spark):
 def test_no_rows(spark):
     assert left_effects(spark.createDataFrame([], "left string, right string, value double")).count() == 0
     assert joined_series(spark.createDataFrame([], POINTS)).count() == 0
+
+
+def test_a_pass_moves_left_keys_only(spark, monkeypatch):
+    """Right keys may be many, so no table of them is joined, which could send it through the driver in every pass."""
+    plans = []
+
+    def taken(pairs, steps):
+        found = _taken(pairs, steps)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(additive_fit, "_taken", taken)
+    rows = [(f"l{n % 3}", f"r{n % 50}", float(n % 7)) for n in range(200)]
+    assert left_effects(spark.createDataFrame(rows, "left string, right string, value double")).count() == 3
+    assert plans and all("Window" in plan and plan.count("Join") == 1 for plan in plans)
