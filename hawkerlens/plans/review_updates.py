@@ -48,8 +48,14 @@ def _merged(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
 
 
 def replaced_rows(old: DataFrame | None, new: DataFrame, key: str, replaced: DataFrame) -> DataFrame:
-    """Stored rows whose ``key`` is not in ``replaced``, with the new rows."""
-    return new if old is None else join_on_key(old, replaced.select(key).distinct(), key, "left_anti").unionByName(new.select(*old.columns))
+    """Stored rows whose ``key`` is not in ``replaced``, with the new rows.
+
+    The keys are stored first: where they are few, the stored rows need no shuffle.
+    """
+    if old is None:
+        return new
+    keys = store.stage(replaced.select(key).distinct(), "replaced-keys")
+    return join_on_key(old, keys, key, "left_anti").unionByName(new.select(*old.columns))
 
 
 def _without_known(rows: DataFrame, known: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -73,12 +73,13 @@ def records_from_parsed(parsed: DataFrame) -> DataFrame:
     """Records of accepted files from parsed lines.
 
     Columns: file_name, line_no, elem_pos, landed_at, src (variant). Rejected
-    files are removed by an anti-join on the distinct bad file names, a set
-    adaptive execution broadcasts when it is small and shuffles otherwise.
+    files are removed by an anti-join on the distinct bad file names. These are
+    stored first: Spark then knows how few they are before it plans the join, and
+    leaves the records where they lie.
     When ``parsed`` is a stored table the bad-file pass reads only the
     file_name and line_ok columns.
     """
-    bad_files = parsed.filter(~F.col("line_ok")).select("file_name").distinct()
+    bad_files = store.stage(parsed.filter(~F.col("line_ok")).select("file_name").distinct(), "bad-files")
     good = parsed.join(bad_files, "file_name", "left_anti")
     elements = F.coalesce(as_array("value"), F.array(F.col("value")))
     return (good.select("file_name", "line_no", "landed_at", F.posexplode(elements).alias("elem_pos", "src"))

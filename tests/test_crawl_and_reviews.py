@@ -175,3 +175,10 @@ def test_type_violations_see_written_fractions(spark):
     assert got == [(1, 0, -1, "reviewsCount"), (1, 0, 0, "reviews[].isLocalGuide"),
                    (1, 0, 0, "reviews[].likesCount"), (1, 0, 0, "reviews[].publishedAtDate"),
                    (2, 1, -1, "reviewsCount"), (3, 0, -1, "reviewsCount")]
+
+
+def test_removing_bad_files_leaves_the_records_in_place(spark):
+    parsed = crawl.staged_lines(lines_df(spark, [("a", 1, "{}"), ("b", 1, "{")]))
+    records = crawl.records_from_parsed(parsed)
+    assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert [r.file_name for r in records.select("file_name").collect()] == ["a"]
