@@ -26,6 +26,9 @@ DEFAULT_DIVERSITY = 0.5
 # lexicographically smaller term.
 SCORE_DECIMALS = 9
 
+# Reviews whose terms are embedded in one call; their vectors are in memory together.
+EMBEDDED_TOGETHER = 256
+
 PICK_SCHEMA = "reviewId string, term string, pick int"
 
 
@@ -92,19 +95,20 @@ def pick_keywords(scored: DataFrame, top_n: int = DEFAULT_TOP_N,
 
 
 def _embed_pick_batches(batches: Iterator[pd.DataFrame], embedder, top_n: int,
-                        diversity: float, cache_limit: int) -> Iterator[pd.DataFrame]:
+                        diversity: float, cache_bytes: int) -> Iterator[pd.DataFrame]:
     term_cache: dict[str, np.ndarray] = {}
-    for pdf in batches:
+    for pdf in (batch[i:i + EMBEDDED_TOGETHER] for batch in batches for i in range(0, len(batch), EMBEDDED_TOGETHER)):
         out_ids, out_terms, out_picks = [], [], []
         texts = pdf["processed"].tolist()
         docs = embedder.embed(texts) if len(texts) else np.zeros((0, 0))
         wanted = {t for terms in pdf["terms"] if terms is not None for t in terms}
-        if len(term_cache.keys() | wanted) > cache_limit:
+        vector_bytes = next((v.nbytes for v in term_cache.values()), 0)
+        if len(term_cache.keys() | wanted) * vector_bytes > cache_bytes:
             term_cache.clear()
         new_terms = sorted(wanted - term_cache.keys())
         if new_terms:
             for term, vec in zip(new_terms, embedder.embed(new_terms)):
-                term_cache[term] = np.asarray(vec, dtype=np.float64)
+                term_cache[term] = np.asarray(vec)
         for row, (review_id, terms) in enumerate(zip(pdf["reviewId"], pdf["terms"])):
             if terms is None or len(terms) == 0:
                 continue
@@ -124,15 +128,16 @@ def _embed_pick_batches(batches: Iterator[pd.DataFrame], embedder, top_n: int,
 
 def pick_keywords_with_embedder(texts: DataFrame, cands: DataFrame, embedder,
                                 top_n: int = DEFAULT_TOP_N, diversity: float = DEFAULT_DIVERSITY,
-                                cache_limit: int = 200_000) -> DataFrame:
+                                cache_bytes: int = 64 * 1024 ** 2) -> DataFrame:
     """MMR picks where a sentence embedder scores candidates against the text.
 
     Only text crosses the shuffle: each review's candidate terms are grouped
     and joined to its text, and one Arrow batch embeds the texts and their
-    terms (a per-worker cache embeds a repeated term once) and runs the pick.
+    terms and runs the pick. A cache of ``cache_bytes`` per task keeps the vectors of
+    repeated terms.
     """
     ship_package()
     grouped = cands.groupBy("reviewId").agg(F.collect_list("term").alias("terms"))
     rows = join_on_key(texts.select("reviewId", "processed"), grouped, "reviewId")
-    return rows.mapInPandas(lambda it: _embed_pick_batches(it, embedder, top_n, diversity, cache_limit),
+    return rows.mapInPandas(lambda it: _embed_pick_batches(it, embedder, top_n, diversity, cache_bytes),
                             PICK_SCHEMA)

@@ -7,9 +7,10 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from hawkerlens.operators.keyword_pick import mmr_order, pick_keywords
+from hawkerlens.operators.keyword_pick import _embed_pick_batches, mmr_order, pick_keywords
 from hawkerlens.operators.models import HashingEmbedder, embed_column
 from hawkerlens.plans import keywords as K
 from hawkerlens.plans import topics as TP
@@ -182,3 +183,20 @@ def test_word_windows_cover_whole_text():
     assert all(len(w.split()) <= 70 for w in windows)
     assert " ".join(windows).split() == text.split()
     assert word_windows("", lambda w: True) == [""]
+
+
+def test_embedding_picks_in_bounded_memory():
+    """A large batch is embedded in small parts, with the same picks as one review at a time."""
+    sizes = []
+
+    class Recording(HashingEmbedder):
+        def embed(self, texts):
+            sizes.append(len(texts))
+            return super().embed(texts)
+
+    reviews = pd.DataFrame({"reviewId": [str(n) for n in range(1000)], "processed": [f"word{n} rice chicken" for n in range(1000)],
+                            "terms": [[f"word{n}", "rice", "chicken"] for n in range(1000)]})
+    whole = pd.concat(_embed_pick_batches(iter([reviews]), Recording(16), 2, 0.5, 1000))
+    assert max(sizes) < 600
+    single = pd.concat(_embed_pick_batches((reviews[n:n + 1] for n in range(1000)), Recording(16), 2, 0.5, 10**6))
+    assert whole.values.tolist() == single.values.tolist()
