@@ -25,7 +25,8 @@ def word_positions(texts: DataFrame) -> DataFrame:
     # A bar stands for what separates two words, and takes a position itself.
     parts = F.split(F.regexp_replace(spaced_words(F.col("text")), r"^[ |]+| +$", ""), " ")
     placed = texts.select("kind", "doc", F.posexplode(parts).alias("before", "word")).filter("word NOT IN ('|', '')")
-    return placed.groupBy("word", "kind", "doc").agg(F.array_sort(F.collect_list(F.col("before") + 1)).alias("positions"))
+    # Dealt out in the order of the index, so that grouping needs no further shuffle.
+    return placed.repartitionByRange("word", "kind", "doc").groupBy("word", "kind", "doc").agg(F.array_sort(F.collect_list(F.col("before") + 1)).alias("positions"))
 
 
 def find_phrase(index: DataFrame, phrase: str) -> DataFrame:
@@ -47,4 +48,4 @@ def text_phrase_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
     news = feeds.news_articles_flat_query(spark, data_dir).select(
         F.lit("news").alias("kind"), F.concat_ws("/", "poll_id", "pos").alias("doc"), joined_text("title", "description").alias("text"))
     index = word_positions(reviews.unionByName(news))
-    return store.publish(index.repartitionByRange("word", "kind", "doc").sortWithinPartitions("word", "kind", "doc"), "text_phrase_index")
+    return store.publish(index.sortWithinPartitions("word", "kind", "doc"), "text_phrase_index")

@@ -17,3 +17,9 @@ def test_lookups_equal_searching_the_texts(spark, small_dir):
     for phrase in ("malaysia chicken", "export", "Chicken  Export ban", "ban ban"):
         expected = {f"{r.poll_id}/{r.pos}" for r in feeds.search_news(articles, ((phrase,),)).select("poll_id", "pos").collect()}
         assert {r.doc for r in find_phrase(index, phrase).filter("kind = 'news'").collect()} == expected, phrase
+
+
+def test_the_index_is_shuffled_once(spark):
+    texts = spark.createDataFrame([("news", "1", "one two")], "kind string, doc string, text string")
+    plan = word_positions(texts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(word" in plan
