@@ -39,11 +39,15 @@ def treated_ratings(records: DataFrame, start: dt.date = BAN_START) -> DataFrame
 
 
 def _remains(ratings: DataFrame, value: str) -> DataFrame:
-    """``ratings`` with ``value`` less its fitted constants of month and place."""
+    """``ratings`` with ``value`` less its fitted constants of month and place.
+
+    Months are few and broadcast. Places and ratings, which may be many, are joined
+    by a shuffle, so neither goes through the driver.
+    """
     months = left_effects(ratings.select(F.col("in_month").alias("left"), F.col("in_place").alias("right"), F.col(value).alias("value")))
-    less_month = ratings.join(months.withColumnRenamed("left", "in_month"), "in_month").withColumn(value, F.col(value) - F.col("effect")).drop("effect")
+    less_month = ratings.join(F.broadcast(months.withColumnRenamed("left", "in_month")), "in_month").withColumn(value, F.col(value) - F.col("effect")).drop("effect")
     means = less_month.groupBy("in_place").agg(F.avg(value).alias("mean"))
-    return less_month.join(means, "in_place").withColumn(value, F.col(value) - F.col("mean")).drop("mean")
+    return less_month.join(means.hint("merge"), "in_place").withColumn(value, F.col(value) - F.col("mean")).drop("mean")
 
 
 def ban_effect(ratings: DataFrame) -> DataFrame:

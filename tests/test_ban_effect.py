@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from hawkerlens.plans.ban_effect import ban_effect, treated_ratings
+from hawkerlens.plans.ban_effect import _remains, ban_effect, treated_ratings
 from hawkerlens.sources import crawl
 from tests.conftest import lines_df
 
@@ -68,3 +68,11 @@ def test_reviews_of_matched_places_count_as_treated_from_the_first_day(spark):
     june, may = dt.date(2022, 6, 1), dt.date(2022, 5, 1)
     assert {tuple(r) for r in treated_ratings(crawl.raw_records(lines)).collect()} == {
         ("SG", "1", june, 4.0, 1.0), ("SG", "1", may, 4.0, 0.0), (None, "2", june, 4.0, 0.0), (None, "3", june, 1.0, 1.0)}
+
+
+def test_ratings_and_places_do_not_pass_through_the_driver(spark, tmp_path):
+    rows = [(f"m{n % 3}", f"p{n % 7}", float(n % 5)) for n in range(60)]
+    spark.createDataFrame(rows, "in_month string, in_place string, stars double").write.parquet(f"{tmp_path}/ratings")
+    plan = _remains(spark.read.parquet(f"{tmp_path}/ratings"), "stars")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [in_month" in plan and "BuildLeft" not in plan
+    assert "SortMergeJoin [in_place" in plan
