@@ -99,8 +99,13 @@ def with_empty_rows(keywords: DataFrame, texts: DataFrame) -> DataFrame:
 
 def vocab_keywords(texts: DataFrame, vocab: DataFrame, top_n: int = DEFAULT_TOP_N,
                    diversity: float = DEFAULT_DIVERSITY) -> DataFrame:
-    """Review keywords with the vocabulary models, NULL row for reviews without any."""
-    picks = pick_keywords(scored_by_vocab(candidates(texts, vocab_stop_terms(vocab)), vocab), top_n, diversity)
+    """Review keywords with the vocabulary models, NULL row for reviews without any.
+
+    Texts are dealt out by review before they are split into words, so the words'
+    vectors, which take far more room, need no shuffle to come together.
+    """
+    cands = candidates(texts.repartition("reviewId"), vocab_stop_terms(vocab))
+    picks = pick_keywords(scored_by_vocab(cands, vocab), top_n, diversity)
     return with_empty_rows(lemmatize(picks, vocab), texts)
 
 

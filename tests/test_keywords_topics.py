@@ -5,6 +5,7 @@ Vocabulary vectors and review texts are made up for the tests.
 
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -200,3 +201,13 @@ def test_embedding_picks_in_bounded_memory():
     assert max(sizes) < 600
     single = pd.concat(_embed_pick_batches((reviews[n:n + 1] for n in range(1000)), Recording(16), 2, 0.5, 10**6))
     assert whole.values.tolist() == single.values.tolist()
+
+
+def test_vectors_of_words_are_not_shuffled(spark, tmp_path):
+    _vocab(spark).write.parquet(f"{tmp_path}/vocab")
+    texts = spark.createDataFrame([("r1", "tasty tastier cheap the"), ("r2", "none")], "reviewId string, processed string")
+    found = K.vocab_keywords(texts, spark.read.parquet(f"{tmp_path}/vocab"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_list(struct(term" in plan
+    assert not re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*partial_collect_list\(struct\(term", plan)
+    assert {r.reviewId for r in found.collect()} == {"r1", "r2"}
