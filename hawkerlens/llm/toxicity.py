@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hawkerlens.llm.labelled import held_out, labelled_sample
+from hawkerlens.session import small_python_batches
 
 _WORD = re.compile(r"\w+")
 
@@ -109,8 +110,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
 
     Spark counts in how many texts of each class every word occurs and keeps
     every word associated with the label (chi-square of at least ``min_chi2``).
-    Only their occurrences reach the driver, which the sample bounds.
+    Only their occurrences reach the driver, which the sample bounds. Texts go to
+    Python in small batches, here and in later queries of the session.
     """
+    small_python_batches(docs.sparkSession)
+
     @F.pandas_udf("array<string>")
     def distinct_words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(text_features(t)))

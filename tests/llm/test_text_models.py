@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hawkerlens.llm import html_text, labelled, quality_grades, quality_rules, queries, toxicity
 
@@ -179,3 +180,19 @@ def test_models_without_labels(spark):
     model = quality_grades.train(docs, labels, queries.usefulness_grade(), 3)
     assert quality_grades.grade_documents(docs, model).count() == 2
     assert toxicity.score_documents(docs.limit(0), toxicity.ToxicityModel(0.0, {})).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 10_000)
+    try:
+        docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("made up").alias("text")).coalesce(1)
+        toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
+        batch = F.pandas_udf(lambda texts: pd.Series([len(texts)] * len(texts)), "long")
+        assert docs.select(batch("text").alias("rows")).agg(F.max("rows")).first()[0] <= 1000
+        spark.conf.set(setting, 10)
+        toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
+        assert spark.conf.get(setting) == "10"
+    finally:
+        spark.conf.set(setting, before)
