@@ -74,5 +74,6 @@ def test_ratings_and_places_do_not_pass_through_the_driver(spark, tmp_path):
     rows = [(f"m{n % 3}", f"p{n % 7}", float(n % 5)) for n in range(60)]
     spark.createDataFrame(rows, "in_month string, in_place string, stars double").write.parquet(f"{tmp_path}/ratings")
     plan = _remains(spark.read.parquet(f"{tmp_path}/ratings"), "stars")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin [in_month" in plan and "BuildLeft" not in plan
-    assert "SortMergeJoin [in_place" in plan
+    by_month = [line for line in plan.splitlines() if "BroadcastHashJoin [in_month" in line]
+    assert by_month and all("BuildRight" in line for line in by_month)
+    assert "SortMergeJoin [in_place" in plan and "HashJoin [in_place" not in plan
